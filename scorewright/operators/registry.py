@@ -37,6 +37,7 @@ LINEAGE_SCHEMA = (
     "training_source string, training_end_index bigint, feature_version string, "
     "n_features int, hyperparameters array<struct<name:string,value:string>>, "
     "baseline_version string, roc_auc_delta double, pr_auc_delta double")
+STORED_SCHEMA = LINEAGE_SCHEMA + ", run string"
 
 
 class VersionNotFound(LookupError):
@@ -58,13 +59,13 @@ def first_requests(requests: DataFrame, time_col: str = "requested_at") -> DataF
 
 
 def earliest_per_version(lineage: DataFrame) -> DataFrame:
-    """Keep one lineage row per version: the first publication."""
+    """Keep one lineage row per version: the first publication (with its run)."""
     packed = F.struct(F.col("registered_at").alias("_t"), F.col("request_id").alias("_id"),
-                      *[F.col(c).alias(c) for c in LINEAGE_FIELDS])
+                      *[F.col(c).alias(c) for c in [*LINEAGE_FIELDS, "run"]])
     best = lineage.groupBy(*KEY).agg(F.min(packed).alias("_w"))
     return best.select(*KEY, F.col("_w._id").alias("request_id"),
                        F.col("_w._t").alias("registered_at"),
-                       *[F.col(f"_w.{c}").alias(c) for c in LINEAGE_FIELDS])
+                       *[F.col(f"_w.{c}").alias(c) for c in [*LINEAGE_FIELDS, "run"]])
 
 
 def statuses(requests: DataFrame, published: DataFrame) -> DataFrame:
@@ -119,14 +120,15 @@ class Registry:
         return f"{self.root}/data/run={run}"
 
     def catalog(self) -> DataFrame:
-        """One lineage row per published version (empty for a new registry)."""
+        """One lineage row per published version (empty for a new registry), with the
+        ``run`` that published it."""
         runs = [d for d in list_dirs(self.spark, self.lineage_path) if d.startswith("run=")]
         done = [f"{self.lineage_path}/{d}" for d in runs
                 if path_exists(self.spark, f"{self.lineage_path}/{d}/_SUCCESS")]
         if not done:
-            return self.spark.createDataFrame([], LINEAGE_SCHEMA)
-        lineage = self.spark.read.schema(LINEAGE_SCHEMA).parquet(*done)
-        return earliest_per_version(lineage).select(*LINEAGE_COLUMNS)
+            return self.spark.createDataFrame([], STORED_SCHEMA)
+        lineage = self.spark.read.schema(STORED_SCHEMA).parquet(*done)
+        return earliest_per_version(lineage).select(*LINEAGE_COLUMNS, "run")
 
     def lookup(self, model_name: str, model_version: str) -> DataFrame:
         """The lineage row of one version; raises ``VersionNotFound`` if absent."""
@@ -151,8 +153,8 @@ class Registry:
 
     def write_lineage(self, versions: DataFrame, run: str) -> None:
         """Last phase: the lineage rows that make the versions visible."""
-        versions.select(*LINEAGE_COLUMNS).write.mode("errorifexists").parquet(
-            f"{self.lineage_path}/run={run}")
+        versions.select(*LINEAGE_COLUMNS, F.lit(run).alias("run")).write.mode(
+            "errorifexists").parquet(f"{self.lineage_path}/run={run}")
 
     def register(self, requests: DataFrame, payload: dict[str, DataFrame] | None = None
                  ) -> DataFrame:
@@ -168,15 +170,29 @@ class Registry:
             self.write_lineage(new, run)
         return statuses(requests, self.catalog())
 
-    def publish(self, version_rows: DataFrame) -> None:
-        """Publish given lineage rows; raises ``VersionExists`` for a published version."""
+    def publish(self, version_rows: DataFrame, model=None) -> str:
+        """Publish given lineage rows (and optionally a fitted pipeline saved with
+        them); raises ``VersionExists`` for a published version. Returns the run."""
         clash = version_rows.select(*KEY).join(self.catalog().select(*KEY), KEY)
         if not clash.isEmpty():
             first = clash.first()
             raise VersionExists(f"{first.model_name} {first.model_version} is already published")
         run = uuid.uuid4().hex
         self.write_data(version_rows, run)
+        if model is not None:
+            model.write().save(f"{self.data_path(run)}/model")
         self.write_lineage(version_rows, run)
+        return run
+
+    def load_model(self, model_name: str, model_version: str):
+        """The fitted pipeline (encoder and model together) of a published version."""
+        from pyspark.ml import PipelineModel
+
+        row = self.lookup(model_name, model_version).select("run").first()
+        path = f"{self.data_path(row.run)}/model"
+        if not path_exists(self.spark, path):
+            raise VersionNotFound(f"{model_name} {model_version} has no saved model")
+        return PipelineModel.load(path)
 
 
 def versions_listing(catalog: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
