@@ -119,10 +119,17 @@ class Registry:
     def data_path(self, run: str) -> str:
         return f"{self.root}/data/run={run}"
 
-    def catalog(self) -> DataFrame:
+    def catalog(self, before: str | None = None, including: str | None = None) -> DataFrame:
         """One lineage row per published version (empty for a new registry), with the
-        ``run`` that published it."""
+        ``run`` that published it.
+
+        ``before`` keeps only runs whose name sorts before it (plus ``including``);
+        streams name their runs by batch so that a replayed batch can ignore its
+        own earlier attempt.
+        """
         runs = [d for d in list_dirs(self.spark, self.lineage_path) if d.startswith("run=")]
+        if before is not None:
+            runs = [d for d in runs if d[4:] < before or d[4:] == including]
         done = [f"{self.lineage_path}/{d}" for d in runs
                 if path_exists(self.spark, f"{self.lineage_path}/{d}/_SUCCESS")]
         if not done:
