@@ -181,10 +181,10 @@ def arff_ingest_stream(spark: SparkSession, landing: str, out: str,
     source records processed files in the checkpoint, so each file is parsed
     once even across restarts.
     """
-    reader = spark.readStream.option("wholetext", True)
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.text(landing).select(F.col("_metadata.file_path").alias("path"), "value")
+    files = reader.text(landing, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value")
 
     def parse(batch: DataFrame, batch_id: int) -> None:
         parsed = arff.parse(arff.lines_from_text(batch))

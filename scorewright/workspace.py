@@ -23,8 +23,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
+        current = spark.sparkContext.getCheckpointDir()
+        if current is None:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder")
+        # setCheckpointDir(d) checkpoints into d/<application uuid>
+        return current.rstrip("/")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
