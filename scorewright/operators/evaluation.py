@@ -10,26 +10,32 @@ levels instead:
 
 1. ``score_histogram`` collapses rows to one row per (group, distinct score)
    with positive and negative counts. Partial aggregation makes heavy ties
-   and repeated rows cheap before any shuffle.
-2. Distinct scores fall into ``SCORE_BUCKETS`` equal-width ranges of the
-   probability. Totals per (group, range) are small; a window over those
-   ranges gives each range the counts above it, and a window inside each
-   (group, range) finishes the running sums.
+   and repeated rows cheap before any shuffle. The histogram is checkpointed
+   to the shared checkpoint folder once, so both levels below read it
+   instead of recomputing it from the scored table.
+2. Distinct scores are cut into ranges at approximate quantiles of the
+   distinct scores (``SCORE_RANGES`` of them, found by one sketch
+   aggregate), so ranges hold similar numbers of rows even when a model's
+   scores crowd into a narrow interval. Totals per (group, range) are small;
+   a window over those ranges gives each range the counts above it, and a
+   window inside each (group, range) finishes the running sums.
 
 Nothing but the small per-range totals moves between the two levels, and no
-task ever holds more than one range of one group.
+task holds more than one range of one group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewright.functions.expressions import calibration_bin
+from scorewright.workspace import checkpoint_root
 
-SCORE_BUCKETS = 4096
+SCORE_RANGES = 1024
 BINNED_WIDTH = 1.0 / 65536  # histogram width for the approximate AUC
 
 
@@ -51,17 +57,40 @@ def score_histogram(usable: DataFrame, group_cols: Sequence[str], label: str = "
             .agg(F.sum(y).alias("pos"), F.sum(F.lit(1.0) - y).alias("neg")))
 
 
-def _score_bucket(prob: str) -> Column:
-    p = F.col(prob)
-    return (F.when(p < 0, F.lit(-1))
-            .when(p >= 1, F.lit(SCORE_BUCKETS))
-            .otherwise(F.floor(p * SCORE_BUCKETS).cast("int")))
+def score_edges(hist: DataFrame, prob: str = "p", ranges: int = SCORE_RANGES,
+                accuracy: int | None = None) -> list[float]:
+    """Range edges at approximate quantiles of the distinct scores (strictly increasing).
+
+    Only the edges (at most ``ranges - 1`` numbers) reach the driver. Edges only
+    balance the ranges; any increasing edges give the same metrics.
+    """
+    probs = F.array(*[F.lit(i / ranges) for i in range(1, ranges)])
+    found = hist.agg(F.percentile_approx(prob, probs, accuracy or 10 * ranges)).first()[0] or []
+    return sorted({float(e) for e in found if e is not None and e == e})
+
 
+def with_score_range(hist: DataFrame, edges: Sequence[float], prob: str = "p",
+                     out: str = "_bucket") -> DataFrame:
+    """Add the index of each score's range (binary search over ``edges`` in the JVM)."""
+    splits = [float("-inf"), *edges, float("inf")]
+    if len(splits) < 3:
+        return hist.withColumn(out, F.lit(0))
+    ranged = Bucketizer(splits=splits, inputCol=prob, outputCol=out,
+                        handleInvalid="keep").transform(hist)
+    return ranged.withColumn(out, F.col(out).cast("int"))
 
-def running_totals(hist: DataFrame, group_cols: Sequence[str], prob: str = "p") -> DataFrame:
-    """Add ``tp`` and ``fp``: label totals at scores >= this one within the group."""
+
+def running_totals(hist: DataFrame, group_cols: Sequence[str], prob: str = "p",
+                   edges: Sequence[float] | None = None) -> DataFrame:
+    """Add ``tp`` and ``fp``: label totals at scores >= this one within the group.
+
+    ``edges`` cut the scores into ranges (see ``score_edges``); without them
+    ranges are equal-width on [0, 1].
+    """
     g = list(group_cols)
-    hb = hist.withColumn("_bucket", _score_bucket(prob))
+    if edges is None:
+        edges = [i / SCORE_RANGES for i in range(1, SCORE_RANGES)]
+    hb = with_score_range(hist, edges, prob)
     totals = hb.groupBy(*g, "_bucket").agg(F.sum("pos").alias("_bpos"),
                                             F.sum("neg").alias("_bneg"))
     above = Window.partitionBy(*g).orderBy(F.desc("_bucket")).rowsBetween(
@@ -104,9 +133,12 @@ def evaluate(scored: DataFrame, group_cols: Sequence[str], label: str = "y",
     group lacks either class; average precision is the step-wise sum of
     precision at each distinct score weighted by its positives.
     """
+    checkpoint_root(scored.sparkSession)
     usable = usable_scores(scored, group_cols, label, prob, row_id)
-    hist = score_histogram(usable, group_cols, label, prob)
-    return metrics_from_running(running_totals(hist, group_cols, prob), group_cols, prob)
+    hist = score_histogram(usable, group_cols, label, prob).checkpoint(eager=True)
+    edges = score_edges(hist, prob)
+    return metrics_from_running(running_totals(hist, group_cols, prob, edges),
+                                group_cols, prob)
 
 
 def calibration(scored: DataFrame, group_cols: Sequence[str], n_bins: int = 10,

@@ -45,12 +45,12 @@ def with_positions(df: DataFrame, order_cols: Sequence[str], position_col: str =
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     salted = df.withColumn("_salt", F.monotonically_increasing_id())
     keys = [_sort_key(c) for c in order_cols] + [F.col("_salt").asc()]
-    ordered = (salted.repartitionByRange(n_parts, *keys)
-               .sortWithinPartitions(*keys)
-               .checkpoint(eager=True))
+    # Without a partition count, adaptive execution sizes the ranges to the data.
+    ranged = (salted.repartitionByRange(partitions, *keys) if partitions
+              else salted.repartitionByRange(*keys))
+    ordered = ranged.sortWithinPartitions(*keys).checkpoint(eager=True)
     tagged = ordered.select("*", F.spark_partition_id().alias("_part"),
                             F.monotonically_increasing_id().alias("_row"))
     counts = sorted((r["_part"], r["count"]) for r in
@@ -60,7 +60,7 @@ def with_positions(df: DataFrame, order_cols: Sequence[str], position_col: str =
         offsets.append((part, total))
         total += cnt
     if not offsets:
-        return (df.withColumn(position_col, F.lit(None).cast("long")).limit(0), 0)
+        return (df.withColumn(position_col, F.lit(None).cast("long")).where(F.lit(False)), 0)
     # One row per partition: the size of this table is bounded by the partition count.
     offset_df = spark.createDataFrame(offsets, "_part int, _offset long")
     local = F.col("_row") - F.shiftleft(F.col("_part").cast("long"), _ROW_BITS)

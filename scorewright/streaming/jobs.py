@@ -78,8 +78,11 @@ def score_histogram_stream(scores: DataFrame) -> DataFrame:
 def metrics_from_histogram_batches(hist: DataFrame) -> DataFrame:
     """Latest counts per (group, score) across batches, then the exact metrics."""
     latest = hist.groupBy(*GROUP, "p").agg(F.max(F.struct("batch", "pos", "neg")).alias("_l"))
-    counts = latest.select(*GROUP, "p", F.col("_l.pos").alias("pos"), F.col("_l.neg").alias("neg"))
-    return ev.metrics_from_running(ev.running_totals(counts, GROUP), GROUP)
+    counts = (latest.select(*GROUP, "p", F.col("_l.pos").alias("pos"),
+                            F.col("_l.neg").alias("neg"))
+              .checkpoint(eager=True))
+    return ev.metrics_from_running(ev.running_totals(counts, GROUP, "p", ev.score_edges(counts)),
+                                   GROUP)
 
 
 def scores_stream_metrics(spark: SparkSession, source: str, out: str,
