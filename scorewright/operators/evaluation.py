@@ -28,11 +28,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewright.functions.expressions import calibration_bin
+from scorewright.functions.ranges import quantile_edges, with_range_index
 from scorewright.workspace import checkpoint_root
 
 SCORE_RANGES = 1024
@@ -57,27 +57,9 @@ def score_histogram(usable: DataFrame, group_cols: Sequence[str], label: str = "
             .agg(F.sum(y).alias("pos"), F.sum(F.lit(1.0) - y).alias("neg")))
 
 
-def score_edges(hist: DataFrame, prob: str = "p", ranges: int = SCORE_RANGES,
-                accuracy: int | None = None) -> list[float]:
-    """Range edges at approximate quantiles of the distinct scores (strictly increasing).
-
-    Only the edges (at most ``ranges - 1`` numbers) reach the driver. Edges only
-    balance the ranges; any increasing edges give the same metrics.
-    """
-    probs = F.array(*[F.lit(i / ranges) for i in range(1, ranges)])
-    found = hist.agg(F.percentile_approx(prob, probs, accuracy or 10 * ranges)).first()[0] or []
-    return sorted({float(e) for e in found if e is not None and e == e})
-
-
-def with_score_range(hist: DataFrame, edges: Sequence[float], prob: str = "p",
-                     out: str = "_bucket") -> DataFrame:
-    """Add the index of each score's range (binary search over ``edges`` in the JVM)."""
-    splits = [float("-inf"), *edges, float("inf")]
-    if len(splits) < 3:
-        return hist.withColumn(out, F.lit(0))
-    ranged = Bucketizer(splits=splits, inputCol=prob, outputCol=out,
-                        handleInvalid="keep").transform(hist)
-    return ranged.withColumn(out, F.col(out).cast("int"))
+def score_edges(hist: DataFrame, prob: str = "p", ranges: int = SCORE_RANGES) -> list[float]:
+    """Range edges at approximate quantiles of the distinct scores."""
+    return quantile_edges(hist, F.col(prob), ranges)
 
 
 def running_totals(hist: DataFrame, group_cols: Sequence[str], prob: str = "p",
@@ -90,7 +72,7 @@ def running_totals(hist: DataFrame, group_cols: Sequence[str], prob: str = "p",
     g = list(group_cols)
     if edges is None:
         edges = [i / SCORE_RANGES for i in range(1, SCORE_RANGES)]
-    hb = with_score_range(hist, edges, prob)
+    hb = with_range_index(hist, F.col(prob), edges, "_bucket")
     totals = hb.groupBy(*g, "_bucket").agg(F.sum("pos").alias("_bpos"),
                                             F.sum("neg").alias("_bneg"))
     above = Window.partitionBy(*g).orderBy(F.desc("_bucket")).rowsBetween(
