@@ -207,7 +207,8 @@ def promotion_decision(metrics: DataFrame, key_cols: Sequence[str],
 
     ``metrics`` has one row per candidate key (plus ``join_cols``); the row
     whose key equals ``baseline`` is the reference. The baseline side holds at
-    most one row per ``join_cols`` value, so it is broadcast. Candidates are
+    most one row per ``join_cols`` value, so it is broadcast; without
+    ``join_cols`` it is a single row, read as a scalar subquery. Candidates are
     never compared with each other. With no baseline row there is no output.
     """
     is_base = F.lit(True)
@@ -220,8 +221,9 @@ def promotion_decision(metrics: DataFrame, key_cols: Sequence[str],
     if join_cols:
         joined = cand.join(F.broadcast(base), list(join_cols))
     else:
-        joined = (cand.withColumn("_one", F.lit(1))
-                  .join(F.broadcast(base.withColumn("_one", F.lit(1))), "_one"))
+        # One baseline row at most: a scalar subquery, which fails on a second row.
+        b = base.select(F.struct(*base.columns).alias("_b")).scalar()
+        joined = cand.withColumn("_b", b).where(F.col("_b").isNotNull()).select("*", "_b.*")
     return joined.select(
         *key_cols,
         *promotion_columns(F.col("roc_auc") - F.col("_b_auc"),
