@@ -221,6 +221,34 @@ def test_promotion_history_as_of(spark):
     assert got == {2: (1, True), 4: (3, False)}
 
 
+def test_promotion_history_hot_time_matches_brute_force(spark):
+    # a third of the records share one time; runs are cut short to cross it
+    import random
+    rnd = random.Random(7)
+    t = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(240):
+        when = t if i % 3 == 0 else t + dt.timedelta(hours=rnd.randint(-50, 50))
+        name = "baseline" if rnd.random() < 0.3 else rnd.choice(["a", "b"])
+        rows.append((i, name, rnd.random(), rnd.random(), rnd.random(), when))
+    rows.append(rows[5])
+    df = spark.createDataFrame(rows, "record_id long, model_name string, roc_auc double, "
+                                     "pr_auc double, brier_score double, written_at timestamp")
+    base = [r for r in rows if r[1] == "baseline"]
+    want = {}
+    for r in set(rows):
+        if r[1] == "baseline":
+            continue
+        prior = [b for b in base if b[5] <= r[5]]
+        if prior:
+            b = max(prior, key=lambda b: (b[5], b[0]))
+            ok = r[2] - b[2] >= 0.005 and r[3] - b[3] > 0 and r[4] - b[4] <= 0.005
+            want[r[0]] = (b[0], ok)
+    got = {r.record_id: (r.baseline_record_id, r.promoted)
+           for r in rc.promotion_history(df, ranges=7).collect()}
+    assert got == want
+
+
 def test_registry_write_once(spark, scratch):
     t = dt.datetime(2024, 1, 1)
     hp = [("max_depth", "5")]
