@@ -23,7 +23,8 @@ def check_fractions(fractions: Sequence[float]) -> tuple[float, float, float]:
         raise ValueError(f"need three non-negative split fractions, got {fractions!r}")
     if abs(sum(fractions) - 1.0) > 1e-6:
         raise ValueError(f"split fractions must sum to 1, got {sum(fractions)!r}")
-    return tuple(float(f) for f in fractions)  # type: ignore[return-value]
+    a, b, c = (float(f) for f in fractions)
+    return a, b, c
 
 
 def split_bounds(n: int, fractions: Sequence[float] = SPLIT_FRACTIONS) -> tuple[int, int]:
