@@ -23,7 +23,7 @@ from scorewright.operators import training as tr
 from scorewright.plans.accounts import semantic_accounts, split_accounts
 from scorewright.plans.features import contract_from_tables
 from scorewright.sources import snapshots as snap
-from scorewright.workspace import area, new_run_dir
+from scorewright.workspace import new_run_dir
 
 METRIC_COLUMNS = ["model", "roc_auc", "pr_auc", "brier_score"]
 
@@ -54,9 +54,10 @@ def train_rows(p: Prepared) -> DataFrame:
 
 def evaluate_and_store(spark: SparkSession, name: str, model: PipelineModel, p: Prepared,
                        split: str = "validation", folder: str | None = None) -> DataFrame:
-    """Score one split once, write metrics and calibration beside the model
-    (replacing earlier unversioned results), and return the stored metrics."""
-    base = folder or area(spark, "models", name)
+    """Score one split once, write the model, its metrics and calibration to a
+    fresh run folder (or ``folder``, which must not exist yet), and return the
+    stored metrics. Earlier runs are never touched."""
+    base = folder or new_run_dir(spark, f"train-{name}")
     rows = p.rows.where((F.col("split") == split) & F.col("label").isNotNull())
     scored = (tr.score(model, rows, ["position", "label"])
               .select(F.lit(name).alias("model"), "position", F.col("label").alias("y"), "p")
@@ -64,9 +65,9 @@ def evaluate_and_store(spark: SparkSession, name: str, model: PipelineModel, p:
     try:
         metrics = ev.evaluate(scored, ["model"], row_id=None).select(*METRIC_COLUMNS)
         calibration = ev.calibration(scored, ["model"], row_id=None)
-        model.write().overwrite().save(f"{base}/model")
-        metrics.write.mode("overwrite").parquet(f"{base}/metrics")
-        calibration.write.mode("overwrite").parquet(f"{base}/calibration")
+        model.write().save(f"{base}/model")
+        metrics.write.mode("errorifexists").parquet(f"{base}/metrics")
+        calibration.write.mode("errorifexists").parquet(f"{base}/calibration")
     finally:
         scored.unpersist()
     return spark.read.parquet(f"{base}/metrics")

@@ -1,10 +1,12 @@
 """Structured Streaming versions of the incremental jobs.
 
 Every stream keeps its state in a checkpoint folder and writes each
-micro-batch with ``foreachBatch`` to ``<out>/<table>/batch=<id>``,
-overwriting that one folder. A batch that is replayed after a stop writes
-the same rows to the same place, so a restart from the checkpoint never
-counts a row twice. Readers of the output combine the batch folders.
+micro-batch with ``foreachBatch`` once, to
+``<out>/<table>/batch=<id>/attempt=<unique>``. A batch replayed after a stop
+finds its finished attempt and writes nothing; an attempt that stopped half
+way has no ``_SUCCESS`` marker and is left aside, never deleted. Readers take
+one finished attempt per batch, so a restart from the checkpoint never
+counts a row twice.
 
 Sources are file streams over a folder; ``pattern`` picks files by name, so
 a folder of tables can be streamed one table at a time. Runs use
@@ -13,6 +15,7 @@ a folder of tables can be streamed one table at a time. Runs use
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +28,7 @@ from scorewright.operators import projection as pj
 from scorewright.operators import registry as rg
 from scorewright.operators import validation as va
 from scorewright.sources import arff
+from scorewright.workspace import list_dirs, path_exists
 
 GROUP = ["model_name", "model_version", "split"]
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -42,9 +46,39 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType, pattern: s
     return reader.parquet(folder)
 
 
+def _finished(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Sub-folders of ``folder`` named ``prefix...`` that hold a ``_SUCCESS`` marker."""
+    return [d for d in list_dirs(spark, folder)
+            if d.startswith(prefix) and path_exists(spark, f"{folder}/{d}/_SUCCESS")]
+
+
+def write_batch_once(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Write one micro-batch under ``folder`` unless a finished attempt exists."""
+    spark = rows.sparkSession
+    base = f"{folder}/batch={batch_id}"
+    if _finished(spark, base, "attempt="):
+        return
+    rows.write.mode("errorifexists").parquet(f"{base}/attempt={uuid.uuid4().hex}")
+
+
+def read_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of every micro-batch written by ``write_batch_once``, with ``batch``.
+
+    One finished attempt per batch is read (the first by name).
+    """
+    paths = []
+    for b in list_dirs(spark, folder):
+        done = _finished(spark, f"{folder}/{b}", "attempt=") if b.startswith("batch=") else []
+        if done:
+            paths.append(f"{folder}/{b}/{done[0]}")
+    if not paths:
+        raise FileNotFoundError(f"no finished micro-batch under {folder}")
+    return spark.read.option("basePath", folder).parquet(*paths).drop("attempt")
+
+
 def _batch_writer(out: str, table: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/{table}/batch={batch_id}")
+        write_batch_once(batch, f"{out}/{table}", batch_id)
     return write
 
 
@@ -92,7 +126,7 @@ def scores_stream_metrics(spark: SparkSession, source: str, out: str,
     schema = spark.read.option("pathGlobFilter", pattern or "*").parquet(source).schema
     stream = file_stream(spark, source, schema, pattern, files_per_batch)
     run(score_histogram_stream(stream), out, "histogram", mode="update")
-    return metrics_from_histogram_batches(spark.read.parquet(f"{out}/histogram"))
+    return metrics_from_histogram_batches(read_batches(spark, f"{out}/histogram"))
 
 
 # -- stored metric records -> current record ----------------------------------------
@@ -110,7 +144,7 @@ def metrics_stream_latest(spark: SparkSession, source: str, out: str,
     latest = stream.groupBy("model_name", "split").agg(
         F.max(F.struct("written_at", "record_id")).alias("_l"))
     run(latest, out, "latest", mode="update")
-    stored = spark.read.parquet(f"{out}/latest")
+    stored = read_batches(spark, f"{out}/latest")
     best = stored.groupBy("model_name", "split").agg(F.max("_l").alias("_l"))
     return best.select("model_name", "split", F.col("_l.record_id").alias("record_id"),
                        F.col("_l.written_at").alias("written_at"))
@@ -132,7 +166,7 @@ def raw_stream_validation(spark: SparkSession, source: str, out: str,
     counts = rows.agg(*[va.count_true(c.violates).alias(f"_c{i}")
                         for i, c in enumerate(checks)])
     run(counts, out, "counts", mode="complete")
-    stored = spark.read.parquet(f"{out}/counts")
+    stored = read_batches(spark, f"{out}/counts")
     last = stored.agg(F.max("batch").alias("_b"))
     final = stored.join(last, stored["batch"] == last["_b"]).drop("_b", "batch")
     cells = F.array(*[F.struct(F.lit(i).alias("ordinal"), F.lit(c.rule).alias("rule"),
@@ -151,25 +185,33 @@ def registry_stream_publish(spark: SparkSession, source: str, out: str,
     """Publish requests as they arrive; each version is written once, never replaced.
 
     Each micro-batch publishes the first request of every version that no
-    earlier batch published (lineage under ``run=b<batch>``, overwritten on a
-    replay of that batch) and records a status for each of its requests.
+    earlier batch published (lineage under ``run=b<batch>``) and records a
+    status for each of its requests. A replayed batch whose lineage is
+    already written publishes nothing again; one whose earlier attempt
+    stopped half way writes under a new run name beside it.
     """
     schema = spark.read.option("pathGlobFilter", pattern or "*").parquet(source).schema
     registry = rg.Registry(spark, f"{out}/registry")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        run_name = f"b{batch_id:012d}"
-        earlier = registry.catalog(before=run_name)
-        new = rg.first_requests(batch).join(earlier.select(*rg.KEY), rg.KEY, "left_anti")
-        new.select(*rg.LINEAGE_COLUMNS, F.lit(run_name).alias("run")).write.mode(
-            "overwrite").parquet(f"{registry.lineage_path}/run={run_name}")
-        published = registry.catalog(before=run_name, including=run_name)
-        rg.statuses(batch, published).write.mode("overwrite").parquet(
-            f"{out}/statuses/batch={batch_id}")
+        first = f"b{batch_id:012d}"
+        done = _finished(spark, registry.lineage_path, f"run={first}")
+        if done:
+            run_name = done[0][4:]
+        else:
+            taken = any(d.startswith(f"run={first}")
+                        for d in list_dirs(spark, registry.lineage_path))
+            run_name = f"{first}r{uuid.uuid4().hex[:12]}" if taken else first
+            earlier = registry.catalog(before=first)
+            new = rg.first_requests(batch).join(earlier.select(*rg.KEY), rg.KEY, "left_anti")
+            new.select(*rg.LINEAGE_COLUMNS, F.lit(run_name).alias("run")).write.mode(
+                "errorifexists").parquet(f"{registry.lineage_path}/run={run_name}")
+        published = registry.catalog(before=first, including=run_name)
+        write_batch_once(rg.statuses(batch, published), f"{out}/statuses", batch_id)
 
     stream = file_stream(spark, source, schema, pattern, files_per_batch)
     run(stream, out, "statuses", handler=publish)
-    return spark.read.parquet(f"{out}/statuses").select(
+    return read_batches(spark, f"{out}/statuses").select(
         "request_id", "model_name", "model_version", "status")
 
 
@@ -191,8 +233,8 @@ def arff_ingest_stream(spark: SparkSession, landing: str, out: str,
 
     def parse(batch: DataFrame, batch_id: int) -> None:
         parsed = arff.parse(arff.lines_from_text(batch))
-        parsed.rows.write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}")
-        parsed.bad_lines.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
+        write_batch_once(parsed.rows, f"{out}/rows", batch_id)
+        write_batch_once(parsed.bad_lines, f"{out}/quarantine", batch_id)
 
     run(files, out, "rows", handler=parse)
-    return spark.read.parquet(f"{out}/rows").drop("batch")
+    return read_batches(spark, f"{out}/rows").drop("batch")

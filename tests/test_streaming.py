@@ -83,3 +83,20 @@ def test_registry_stream_never_replaces_a_version(spark, sf001, scratch):
     want = rg.statuses(reqs, rg.first_requests(reqs))
     cols = ["request_id", "model_name", "model_version", "status"]
     assert rows_of(got, cols) == rows_of(want, cols)
+
+
+def test_replayed_batch_is_written_once_and_unfinished_attempts_are_skipped(spark, scratch):
+    folder = f"{scratch}/table"
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    jobs.write_batch_once(first, folder, 0)
+    jobs.write_batch_once(first, folder, 0)
+    jobs.write_batch_once(spark.createDataFrame([(3, "c")], "k int, v string"), folder, 1)
+    # an attempt that stopped before its commit: data but no _SUCCESS marker
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    stale = os.path.join(local, "batch=2", "attempt=stopped")
+    os.makedirs(stale)
+    pq.write_table(spark.createDataFrame([(9, "z")], "k int, v string").toArrow(),
+                   os.path.join(stale, "part-0.parquet"))
+    got = sorted(tuple(r) for r in jobs.read_batches(spark, folder).collect())
+    assert got == [(1, "a", 0), (2, "b", 0), (3, "c", 1)]
+    assert len(os.listdir(os.path.join(local, "batch=0"))) == 1
