@@ -123,6 +123,16 @@ def evaluate(scored: DataFrame, group_cols: Sequence[str], label: str = "y",
                                 group_cols, prob)
 
 
+def brier(scored: DataFrame, group_cols: Sequence[str], label: str = "y", prob: str = "p",
+          row_id: str | None = "score_id") -> DataFrame:
+    """Brier score and n per group: one aggregate over the usable rows, with no
+    ranking work (no histogram, ranges or windows)."""
+    usable = usable_scores(scored, group_cols, label, prob, row_id)
+    err = F.col(prob) - F.col(label).cast("double")
+    return usable.groupBy(*group_cols).agg(F.avg(err * err).alias("brier_score"),
+                                           F.count(F.col(label)).alias("n"))
+
+
 def calibration(scored: DataFrame, group_cols: Sequence[str], n_bins: int = 10,
                 label: str = "y", prob: str = "p",
                 row_id: str | None = "score_id") -> DataFrame:
@@ -162,15 +172,30 @@ def roc_auc_binned(scored: DataFrame, group_cols: Sequence[str], label: str = "y
 
 def score_quality(scored: DataFrame, group_cols: Sequence[str], prob: str = "p",
                   row_id: str = "score_id") -> DataFrame:
-    """Unusable and repeated scored rows per group."""
-    p = F.col(prob)
-    nan = F.isnan(p)
-    return scored.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("rows"),
-        (F.count(F.lit(1)) - F.count_distinct(row_id)).alias("copies"),
-        F.count_if(p.isNull()).alias("null_p"),
-        F.count_if(F.coalesce(nan, F.lit(False))).alias("nan_p"),
-        F.count_if(~nan & ((p < 0) | (p > 1))).alias("out_of_range"),
+    """Unusable and repeated scored rows per group.
+
+    Rows with one ``row_id`` are copies, so they are first reduced to one row
+    per id with their count (a partial aggregate, so a large group of copies
+    is combined before the shuffle). Every count below weighs an id by its
+    copies; the distinct scores are counted once per id. This needs a single
+    distinct aggregate, which Spark plans without multiplying rows.
+    """
+    g = list(group_cols)
+    ids = scored.groupBy(*g, row_id).agg(F.count(F.lit(1)).alias("_n"),
+                                         F.any_value(prob).alias("_p"))
+    p = F.col("_p")
+    nan = F.coalesce(F.isnan(p), F.lit(False))
+    n = F.col("_n")
+
+    def weighted(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("long")
+
+    return ids.groupBy(*g).agg(
+        F.sum(n).cast("long").alias("rows"),
+        (F.sum(n) - F.count(F.lit(1))).cast("long").alias("copies"),
+        weighted(p.isNull()).alias("null_p"),
+        weighted(nan).alias("nan_p"),
+        weighted(~nan & ((p < 0) | (p > 1))).alias("out_of_range"),
         F.count_distinct(F.when(~nan, p)).alias("distinct_scores"),
     )
 

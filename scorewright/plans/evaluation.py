@@ -37,7 +37,7 @@ def average_precision(spark: SparkSession, tables: str) -> DataFrame:
 
 def brier_score(spark: SparkSession, tables: str) -> DataFrame:
     """Mean squared error of the probability per model, version and split."""
-    return evaluate_classifier(spark, tables).select(*GROUP, "brier_score")
+    return ev.brier(_scores(spark, tables), GROUP).select(*GROUP, "brier_score")
 
 
 def calibration_curve(spark: SparkSession, tables: str) -> DataFrame:
@@ -66,6 +66,7 @@ def score_quality_report(spark: SparkSession, tables: str) -> DataFrame:
 def promotion_decision(spark: SparkSession, tables: str, split: str = "validation",
                        baseline: dict[str, str] | None = None) -> DataFrame:
     """Promotion verdict of every model version against the baseline version."""
-    metrics = evaluate_classifier(spark, tables).where(F.col("split") == split)
+    # Filter before evaluating, so only this split is read and ranked.
+    metrics = ev.evaluate(_scores(spark, tables).where(F.col("split") == split), GROUP)
     return ev.promotion_decision(metrics, ["model_name", "model_version"],
                                  baseline or BASELINE, join_cols=["split"])
