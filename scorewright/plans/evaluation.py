@@ -66,7 +66,10 @@ def score_quality_report(spark: SparkSession, tables: str) -> DataFrame:
 def promotion_decision(spark: SparkSession, tables: str, split: str = "validation",
                        baseline: dict[str, str] | None = None) -> DataFrame:
     """Promotion verdict of every model version against the baseline version."""
-    # Filter before evaluating, so only this split is read and ranked.
-    metrics = ev.evaluate(_scores(spark, tables).where(F.col("split") == split), GROUP)
+    # Filter before evaluating, so only this split is read and ranked; the
+    # metrics (one row per version) are stored once, so the candidate and the
+    # baseline side do not each redo the ranking.
+    metrics = ev.evaluate(_scores(spark, tables).where(F.col("split") == split),
+                          GROUP).checkpoint(eager=True)
     return ev.promotion_decision(metrics, ["model_name", "model_version"],
                                  baseline or BASELINE, join_cols=["split"])
