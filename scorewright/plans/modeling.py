@@ -19,6 +19,7 @@ from scorewright.operators import evaluation as ev
 from scorewright.operators import features as fe
 from scorewright.operators import projection as pj
 from scorewright.operators import registry as rg
+from scorewright.operators import split as sp
 from scorewright.operators import training as tr
 from scorewright.plans.accounts import semantic_accounts, split_accounts
 from scorewright.plans.features import contract_from_tables
@@ -44,7 +45,8 @@ def prepare(spark: SparkSession, tables: str, contract: str = "credit_default")
     enc = fe.fit_encoder(rows.where(F.col("split") == "train"),
                          contract_from_tables(spark, tables, contract))
     rows = rows.withColumn("label", pj.label_as_int())
-    train_end = rows.where(F.col("split") == "train").count()
+    # Positions are gap-free, so the train rows are exactly positions [0, a).
+    train_end, _ = sp.split_bounds(n)
     return Prepared(rows, enc, n, train_end)
 
 

@@ -79,3 +79,10 @@ def test_boosted_trees_fit_and_limits(spark, small_train):
     assert tr.boosted_estimator(depth).getMaxDepth() == 5
     with pytest.raises(ValueError):
         tr.BoostedSettings(max_depth=None, max_leaves=None).depth
+
+
+def test_train_end_equals_the_train_row_count(spark, sf001):
+    from scorewright.plans import modeling
+    p = modeling.prepare(spark, sf001)
+    assert p.train_end == p.rows.where(F.col("split") == "train").count()
+    assert p.n_rows == p.rows.count()

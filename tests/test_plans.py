@@ -28,3 +28,16 @@ def test_scan_prunes_columns(spark, sf001):
     text = plan_text(evaluation.score_quality_report(spark, sf001))
     assert "ReadSchema: struct<score_id:bigint,model_name:string,model_version:string,p:double>" \
         in text
+
+
+def test_score_quality_does_not_expand_rows(spark, sf001):
+    assert "Expand" not in plan_text(evaluation.score_quality_report(spark, sf001))
+
+
+def test_brier_needs_no_ranking(spark, sf001):
+    assert "Window" not in plan_text(evaluation.brier_score(spark, sf001))
+
+
+def test_promotion_pairs_no_rows(spark, sf001):
+    text = plan_text(evaluation.promotion_decision(spark, sf001))
+    assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
