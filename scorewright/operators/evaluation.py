@@ -10,9 +10,9 @@ levels instead:
 
 1. ``score_histogram`` collapses rows to one row per (group, distinct score)
    with positive and negative counts. Partial aggregation makes heavy ties
-   and repeated rows cheap before any shuffle. The histogram is checkpointed
-   to the shared checkpoint folder once, so both levels below read it
-   instead of recomputing it from the scored table.
+   and repeated rows cheap before any shuffle. The histogram is stored once
+   as a Parquet table in the shared checkpoint folder, so both levels below
+   read it instead of recomputing it from the scored table.
 2. Distinct scores are cut into ranges at approximate quantiles of the
    distinct scores (``SCORE_RANGES`` of them, found by one sketch
    aggregate), so ranges hold similar numbers of rows even when a model's
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from scorewright.functions.expressions import calibration_bin
 from scorewright.functions.ranges import quantile_edges, with_range_index
-from scorewright.workspace import checkpoint_root
+from scorewright.workspace import stored
 
 SCORE_RANGES = 1024
 BINNED_WIDTH = 1.0 / 65536  # histogram width for the approximate AUC
@@ -115,9 +115,8 @@ def evaluate(scored: DataFrame, group_cols: Sequence[str], label: str = "y",
     group lacks either class; average precision is the step-wise sum of
     precision at each distinct score weighted by its positives.
     """
-    checkpoint_root(scored.sparkSession)
     usable = usable_scores(scored, group_cols, label, prob, row_id)
-    hist = score_histogram(usable, group_cols, label, prob).checkpoint(eager=True)
+    hist = stored(score_histogram(usable, group_cols, label, prob), "score-histogram")
     edges = score_edges(hist, prob)
     return metrics_from_running(running_totals(hist, group_cols, prob, edges),
                                 group_cols, prob)

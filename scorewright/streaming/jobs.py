@@ -28,7 +28,7 @@ from scorewright.operators import projection as pj
 from scorewright.operators import registry as rg
 from scorewright.operators import validation as va
 from scorewright.sources import arff
-from scorewright.workspace import list_dirs, path_exists
+from scorewright.workspace import list_dirs, path_exists, stored
 
 GROUP = ["model_name", "model_version", "split"]
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -112,9 +112,8 @@ def score_histogram_stream(scores: DataFrame) -> DataFrame:
 def metrics_from_histogram_batches(hist: DataFrame) -> DataFrame:
     """Latest counts per (group, score) across batches, then the exact metrics."""
     latest = hist.groupBy(*GROUP, "p").agg(F.max(F.struct("batch", "pos", "neg")).alias("_l"))
-    counts = (latest.select(*GROUP, "p", F.col("_l.pos").alias("pos"),
-                            F.col("_l.neg").alias("neg"))
-              .checkpoint(eager=True))
+    counts = stored(latest.select(*GROUP, "p", F.col("_l.pos").alias("pos"),
+                                  F.col("_l.neg").alias("neg")), "score-histogram")
     return ev.metrics_from_running(ev.running_totals(counts, GROUP, "p", ev.score_edges(counts)),
                                    GROUP)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ROOT_NAME = "scorewright"
 
@@ -63,3 +63,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh run folder and read it back.
+
+    Cuts the lineage like a checkpoint, but the stored rows are columnar and
+    compressed, and later reads prune columns and push filters down.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
