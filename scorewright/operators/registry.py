@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorewright.workspace import list_dirs, path_exists
+from scorewright.workspace import list_dirs, path_exists, stored
 
 KEY = ["model_name", "model_version"]
 LINEAGE_FIELDS = ["training_source", "training_end_index", "feature_version", "n_features",
@@ -167,11 +167,11 @@ class Registry:
                  ) -> DataFrame:
         """Publish every new version once and report a status per request.
 
-        The winners are materialised once (checkpoint), then the data and the
-        lineage are written from that fixed set.
+        The winners are stored once (a Parquet table in a fresh run folder),
+        then the data and the lineage are written from that fixed set.
         """
         run = uuid.uuid4().hex
-        new = self.new_versions(requests).checkpoint(eager=True)
+        new = stored(self.new_versions(requests), "registry-winners")
         if not new.isEmpty():
             self.write_data(new, run, payload)
             self.write_lineage(new, run)
