@@ -196,3 +196,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     names = groups.groupBy("root").agg(F.min("least").alias("component_id"))
     named = stored(groups.join(names, "root").select("fingerprint", "component_id"), "simhash")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """Keep one document of each group of near-duplicates, the one with the smallest doc_id.
+
+    All columns stay. Of rows equal in doc_id and text one is kept, and rows without a doc_id
+    all are, since nothing tells them apart.
+    """
+    kept = near_duplicates(docs, shingle, max_bits).where("doc_id = component_id").select("doc_id")
+    named = docs.join(kept.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return named.select(docs.columns).union(docs.where("doc_id is null"))

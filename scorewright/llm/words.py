@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
 BASE = 0x9E3779B97F4A7C13
+INVERSE = pow(BASE, -1, 1 << 64)
 #: Bytes of text handled at once; a longer text is handled alone, and whole.
 PIECE_BYTES = 1 << 20
 
@@ -54,8 +55,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array) -> Words:
+def split_words(texts: pa.Array, changed: np.ndarray | None = None) -> Words:
+    """Find the words; ``changed`` gives for each byte the one to read in its place."""
     data, offsets = text_bytes(texts)
+    if changed is not None:
+        data = changed[data]
     inside = ~SPACES[data]
     border = np.zeros(len(data) + 1, bool)
     border[offsets] = True
@@ -66,14 +70,16 @@ def split_words(texts: pa.Array) -> Words:
     return Words(data, offsets, first, last, np.searchsorted(first, offsets))
 
 
-@lru_cache(maxsize=1)
-def _powers(n: int) -> np.ndarray:
-    return np.cumprod(np.concatenate(([1], np.full(n - 1, BASE, np.uint64))).astype(np.uint64))
+@lru_cache(maxsize=2)
+def _powers(base: int, n: int) -> np.ndarray:
+    out = np.full(n, base, np.uint64)
+    out[0] = 1
+    return np.cumprod(out)
 
 
-def powers(n: int) -> np.ndarray:
-    """BASE to the power 0, 1, ..., n - 1, modulo 2**64."""
-    return _powers(1 << max(12, int(n - 1).bit_length()))[:n]
+def powers(n: int, base: int = BASE) -> np.ndarray:
+    """The powers 0, 1, ..., n - 1 of ``base``, modulo 2**64."""
+    return _powers(base, 1 << max(12, int(n - 1).bit_length()))[:n]
 
 
 def scatter(x: np.ndarray) -> np.ndarray:
@@ -96,6 +102,16 @@ def word_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.nda
     return scatter(np.add.reduceat(values * powers(int(length.max()))[place], begins))
 
 
+def range_hashes(hashes: np.ndarray, first: np.ndarray, count: np.ndarray | int) -> np.ndarray:
+    """A 64-bit hash of each sequence ``hashes[first:first + count]``, by its values only."""
+    if not len(first):
+        return np.zeros(0, np.uint64)
+    n = len(hashes) + 1
+    sums = np.zeros(n, np.uint64)
+    np.cumsum(hashes * powers(n)[:-1], out=sums[1:])
+    return scatter((sums[first + count] - sums[first]) * powers(n, INVERSE)[first])
+
+
 def pieces(batch: pa.RecordBatch, column: str = "text",
            size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of whole rows with about ``size`` bytes of text each."""
