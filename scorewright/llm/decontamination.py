@@ -14,9 +14,9 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,6 @@ GRAM = 3
 #: Bytes as they are compared: a-z for A-Z, and a space for ASCII signs.
 FOLDED = np.array([ord(chr(b).lower()) if b > 127 or chr(b).isalnum() else 0x20
                    for b in range(128)] + list(range(128, 256)), np.uint8)
-LEAKS = "array<struct<item_id:{},start:int,end:int,edits:int>>"
 
 
 def edit_distance(a: Sequence[int], b: Sequence[int]) -> int:
@@ -192,22 +191,9 @@ def find_items(texts: pa.Array, index: ItemIndex) -> list[list[dict]]:
     return [[f for _, f in sorted(of.items())] for of in found]
 
 
-def leaks(text: str | Column, index: ItemIndex, kind: str) -> Column:
-    """The items in a text, as an array of (item_id, start, end, edits).
-
-    start and end count words of the text, where ASCII signs separate words like spaces.
-    """
-    item = {"bigint": pa.int64(), "int": pa.int32()}.get(kind, pa.string())
-    arrow = pa.list_(pa.struct([("item_id", item), ("start", pa.int32()), ("end", pa.int32()),
-                                ("edits", pa.int32())]))
-
-    @F.arrow_udf(LEAKS.format(kind))
-    def find(texts: pa.Array) -> pa.Array:
-        batch = pa.record_batch({"text": texts})
-        return pa.array([x for piece in pieces(batch)
-                         for x in find_items(piece.column("text"), index)], arrow)
-
-    return find(text)
+def _find_all(texts: pa.Array, index: ItemIndex) -> list[list[dict]]:
+    return [found for piece in pieces(pa.record_batch({"text": texts}))
+            for found in find_items(piece.column("text"), index)]
 
 
 def item_blocks(benchmark: DataFrame, size: int = 20_000) -> Iterator[ItemIndex]:
@@ -226,20 +212,41 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, start, end, edits) for each document and each item it holds.
 
     An item is held where as many words in a row as it has are within an edit distance of a fifth
-    of them. Repeated rows of documents or items give repeated results.
+    of them. start and end count words of the text, where ASCII signs separate words like spaces.
+    Repeated rows of documents or items give repeated results.
     """
-    kind = benchmark.schema["item_id"].dataType.simpleString()
-    parts = [docs.select("doc_id", leaks("text", index, kind).alias("leaks"))
-             .select("doc_id", F.inline("leaks")) for index in item_blocks(benchmark)]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.union(part)
-    return out
+    kinds = [t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"),
+                                                              (benchmark, "item_id"))]
+    schema = "doc_id {}, item_id {}, start int, end int, edits int".format(*kinds)
+    item = benchmark.select("item_id").limit(0).toArrow().schema.field("item_id").type
+
+    def search(index: ItemIndex) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = _find_all(batch.column("text"), index)
+                flat = [leak for of in found for leak in of]
+                rows = np.repeat(np.arange(len(found)), [len(of) for of in found])
+                yield pa.record_batch({
+                    "doc_id": batch.column("doc_id").take(pa.array(rows, pa.int64())),
+                    "item_id": pa.array([leak["item_id"] for leak in flat], item),
+                    **{c: pa.array([leak[c] for leak in flat], pa.int32())
+                       for c in ("start", "end", "edits")}})
+
+        return docs.select("doc_id", "text").mapInArrow(run, schema)
+
+    return reduce(DataFrame.union, map(search, item_blocks(benchmark)))
+
+
+def _is_clean(index: ItemIndex) -> Callable[[str], Column]:
+    @F.arrow_udf("boolean")
+    def clean(texts: pa.Array) -> pa.Array:
+        return pa.array([not found for found in _find_all(texts, index)], pa.bool_())
+
+    return clean
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    kind = benchmark.schema["item_id"].dataType.simpleString()
     for index in item_blocks(benchmark):
-        docs = docs.where(F.size(leaks("text", index, kind)) == 0)
+        docs = docs.where(_is_clean(index)("text"))
     return docs
