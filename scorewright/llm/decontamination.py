@@ -66,7 +66,7 @@ class ItemIndex:
     least: int = 8
     sampled: int = 3
     #: The share of places in which two walks agree at the allowed distance, at the least.
-    agree: float = 0.4
+    agree: float = 0.35
     walks: int = 6
     words: list[np.ndarray] = field(init=False)
 
@@ -108,8 +108,8 @@ class ItemIndex:
 
     def keys(self, windows: np.ndarray) -> Iterator[np.ndarray]:
         """A hash of each row of words for every sample of every walk."""
-        for walk, sets in enumerate(self.samples(windows.shape[1])):
-            places = embed(windows, walk)
+        samples = self.samples(windows.shape[1])
+        for places, sets in zip(embed(windows, len(samples)), samples):
             for chosen in sets:
                 yield range_hashes(places[:, chosen].ravel(),
                                    np.arange(len(places)) * self.sampled, self.sampled)
@@ -128,19 +128,20 @@ class ItemIndex:
         return out
 
 
-def embed(windows: np.ndarray, walk: int) -> np.ndarray:
-    """The CGK walk of each row: twice as many places as words, then the row's words run out.
+def embed(windows: np.ndarray, walks: int) -> np.ndarray:
+    """Some CGK walks of each row, by walk, row and place.
 
-    At every step the word at hand is written down, and a random bit that depends on the step
-    and the word tells whether to go on to the next word.
+    At every step the word at hand is written down, and a random bit that depends on the walk,
+    the step and the word tells whether to go on to the next word. A walk has twice as many
+    places as the row has words; where the words run out, it stays at the end.
     """
     rows, length = windows.shape
     padded = np.column_stack([windows, np.zeros(rows, np.uint64)])
-    at, every = np.zeros(rows, np.int64), np.arange(rows)
-    out = np.empty((rows, 2 * length), np.uint64)
-    for step in range(2 * length):
-        out[:, step] = word = padded[every, at]
-        turn = scatter(np.array([walk << 32 | step + 1], np.uint64))
+    every, at = np.arange(rows), np.zeros((walks, rows), np.int64)
+    turns = scatter(np.arange(1, 2 * length * walks + 1, dtype=np.uint64)).reshape(-1, walks, 1)
+    out = np.empty((walks, rows, 2 * length), np.uint64)
+    for step, turn in enumerate(turns):
+        out[:, :, step] = word = padded[every, at]
         at = np.minimum(at + (scatter(word ^ turn) & np.uint64(1)).astype(np.int64), length)
     return out
 
