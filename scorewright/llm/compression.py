@@ -73,20 +73,24 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3) -> np.ndar
     return w
 
 
-def fit(labelled: DataFrame, sample: int = 6000, chars: int = 20_000,
+def fit(docs: DataFrame, labels: DataFrame, sample: int = 6000, chars: int = 20_000,
         dictionary: int = 1 << 16) -> CompressionModel:
     """Fit the dictionaries and the calibration.
 
-    labelled: (doc_id, text, label) with label 1 for good text and 0 for bad; null labels are
-    left out. At most ``sample`` rows are used, those with the smallest hash of doc_id, and of
-    each the first ``chars`` characters: only the fit is bounded so, scores see whole texts.
-    Every second row trains the dictionaries and the others calibrate. Raises ValueError if
-    either half lacks a label.
+    docs: doc_id, text. labels: (doc_id, label) with label 1 for good text and 0 for bad; null
+    labels are left out. At most ``sample`` labels are used, those with the smallest hash of
+    doc_id, and of each text the first ``chars`` characters: only the fit is bounded so, scores
+    see whole texts. Every second text trains the dictionaries and the others calibrate. Raises
+    ValueError if either half lacks a label.
     """
-    rows = (labelled.where("label is not null")
-            .select("label", F.substring(F.coalesce("text", F.lit("")), 1, chars).alias("text"),
-                    F.xxhash64("doc_id").alias("order"))
-            .orderBy("order", "text").limit(sample).collect())
+    order = F.xxhash64("doc_id")
+    chosen = (labels.where("label is not null").select("doc_id", "label")
+              .orderBy(order, "label").limit(sample))
+    # Bounded by ``sample``, so the texts can stay where they are.
+    rows = (docs.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, chars)
+                        .alias("text")).join(F.broadcast(chosen), "doc_id")
+            .select("label", "text", order.alias("order")).collect())
+    rows.sort(key=lambda r: (r["order"], r["text"]))
     texts, y = [r["text"].encode() for r in rows], np.array([r["label"] for r in rows])
     if min((np.sum(y[i::2] == k) for i in (0, 1) for k in (0, 1)), default=0) == 0:
         raise ValueError("labels of both kinds are needed, in both halves of the sample")

@@ -180,17 +180,18 @@ def judge_documents(docs: DataFrame, labels: DataFrame, sample: int = 50_000,
     """Decide for every document whether to keep it.
 
     labels: (doc_id, quality), 1 for good and 0 for bad, nulls ignored. The trees learn from
-    ``sample`` labelled documents at most, those with the smallest hash of doc_id; the statistics
-    cover all documents whole. Without labels of both kinds the fixed rules decide alone.
+    ``sample`` labels at most, those with the smallest hash of doc_id, which is also what bounds
+    the broadcast; the statistics cover all documents whole. Without labels of both kinds the fixed rules decide alone.
 
     Returns (doc_id, counts..., base_failed, score, kept) for every row. base_failed: fewer than
     50 words, or more than half of them in repeated runs of three. kept: not base_failed, and the
     score, the probability of quality 1, is at least ``threshold``.
     """
     counted = stored(statistics(docs), "quality-rules")
-    known = (counted.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
-             .orderBy(F.xxhash64("doc_id"), "doc_id", *COUNTS, "quality").limit(sample)
-             .select("quality", *COUNTS).toPandas())
+    chosen = (labels.where("quality is not null").select("doc_id", "quality")
+              .orderBy(F.xxhash64("doc_id"), "quality").limit(sample))
+    known = (counted.join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", *COUNTS)
+             .toPandas().sort_values(["doc_id", "quality", *COUNTS]))
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     if known["quality"].nunique() < 2:
         score: Column = F.lit(1.0)

@@ -102,8 +102,8 @@ def held_out() -> Column:
 def quality_model(spark: SparkSession, folder: str) -> CompressionModel:
     """The compression classifier, fitted to the labels that aren't held out."""
     labels = read_table(spark, folder, "labels").where(~held_out())
-    return fit(read_table(spark, folder, "documents").select("doc_id", "text").join(
-        labels.select("doc_id", F.col("quality").alias("label")), "doc_id"))
+    return fit(read_table(spark, folder, "documents"),
+               labels.select("doc_id", F.col("quality").alias("label")))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,10 +72,9 @@ def test_few_or_no_labels(spark):
     none = spark.createDataFrame([], "doc_id long, quality int")
     assert judge_documents(docs, none).where("kept").count() == 0
     with pytest.raises(ValueError):
-        fit(docs.withColumn("label", F.lit(1)))
-    small = fit(docs.withColumn("label", F.when(F.xxhash64("doc_id") > 0, 1).otherwise(0)).union(
-        docs_of(spark, [f"text {i}" for i in range(40)]).withColumn("label", F.col("doc_id").cast(
-            "int") % 2)))
+        fit(docs, docs.select("doc_id", F.lit(1).alias("label")))
+    some = docs_of(spark, [*ODD, *(f"text {i}" for i in range(40))])
+    small = fit(some, some.select("doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(2)).alias("label")))
     assert all(0 <= r[0] <= 1 for r in docs.select(quality_score("text", small)).collect())
 
 
