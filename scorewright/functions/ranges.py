@@ -7,6 +7,7 @@ balance the work; any increasing edges give the same results.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -25,7 +26,7 @@ def quantile_edges(df: DataFrame, value: Column, ranges: int,
     probs = F.array(*[F.lit(i / ranges) for i in range(1, ranges)])
     found = df.agg(F.percentile_approx(value.cast("double"), probs,
                                        accuracy or 10 * ranges)).first()[0] or []
-    return sorted({float(e) for e in found if e is not None and e == e})
+    return sorted({float(e) for e in found if e is not None and math.isfinite(e)})
 
 
 def with_range_index(df: DataFrame, value: Column, edges: Sequence[float], out: str

@@ -45,7 +45,7 @@ def usable_scores(scored: DataFrame, group_cols: Sequence[str], label: str = "y"
     keep = list(dict.fromkeys([*group_cols, label, prob] + ([row_id] if row_id else [])))
     rows = scored.select(*keep).where(F.col(prob).isNotNull() & ~F.isnan(prob))
     if row_id:
-        rows = rows.dropDuplicates([row_id])
+        rows = rows.distinct()  # copies of a row are equal in all columns
     return rows
 
 

@@ -8,9 +8,9 @@
 * ordinal columns: the index of the value in the declared levels, -1 for any
   other value, NULL or NaN; nothing is fitted.
 
-Fitting is two aggregates over the train rows (statistics and distinct
-counts, then the category sets of columns under a cardinality cap); only the
-fitted statistics reach the driver. The fitted encoder compiles to one SQL
+Fitting is one aggregate over the train rows for the statistics and one
+distributed distinct for the categories. Every category becomes a feature, so
+the list that the driver needs is as long as a row of features is wide. The fitted encoder compiles to one SQL
 ``SELECT`` with the statistics as literals, so applying it is a narrow,
 code-generated projection, and the same text drives an MLlib
 ``SQLTransformer`` that is saved with the model.
@@ -23,14 +23,13 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewright import layout
+from scorewright.functions.expressions import python_float_text
 from scorewright.operators.contracts import FeatureContract
 
-MAX_CATEGORIES = 1000
-
 
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -132,8 +131,7 @@ class FeatureEncoder:
 
 
 def fit_encoder(train: DataFrame, contract: FeatureContract,
-                levels: Sequence[float] = layout.ORDINAL_LEVELS,
-                max_categories: int = MAX_CATEGORIES) -> FeatureEncoder:
+                levels: Sequence[float] = layout.ORDINAL_LEVELS) -> FeatureEncoder:
     """Fit scaling statistics and category lists on ``train`` rows only."""
     contract.validate()
     aggs = []
@@ -141,8 +139,6 @@ def fit_encoder(train: DataFrame, contract: FeatureContract,
         v = F.expr(_clean(c))
         aggs += [F.avg(v).alias(f"m{i}"), F.stddev_pop(v).alias(f"s{i}"),
                  F.count(v).alias(f"n{i}")]
-    for j, c in enumerate(contract.categorical):
-        aggs += [F.approx_count_distinct(F.expr(_clean(c))).alias(f"k{j}")]
     stats = train.agg(*aggs).first() if aggs else None
     enc = FeatureEncoder(contract.name, contract.version, list(contract.continuous),
                          list(contract.categorical), list(contract.ordinal),
@@ -153,23 +149,27 @@ def fit_encoder(train: DataFrame, contract: FeatureContract,
         enc.sds[c] = s
         enc.counts[c] = int(n)
         enc.scales[c] = 1.0 if s is None or s == 0.0 else float(s)
-    for j, c in enumerate(contract.categorical):
-        if stats[f"k{j}"] > max_categories:
-            raise ValueError(f"{c} has about {stats[f'k{j}']} categories in train, "
-                             f"more than the limit of {max_categories}")
-    if contract.categorical:
-        sets = train.agg(*[
-            agg for j, c in enumerate(contract.categorical) for agg in (
-                F.array_sort(F.collect_set(F.expr(_clean(c)))).alias(f"v{j}"),
-                F.bool_or(F.expr(f"{_clean(c)} IS NULL")).alias(f"z{j}"))]).first()
-        for j, c in enumerate(contract.categorical):
-            vals: list[float | None] = [float(v) for v in (sets[f"v{j}"] or [])]
-            if sets[f"z{j}"]:
-                vals.append(None)
-            enc.categories[c] = vals
+    enc.categories = {c: [] for c in contract.categorical}
+    for r in sorted(train_categories(train, contract.categorical).collect(),
+                    key=lambda r: r["rank"]):
+        enc.categories[r["column"]].append(r["value"])
     return enc
 
 
+def train_categories(train: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The values of each categorical column in encoding order: (column, rank, value, name).
+
+    Values ascend; a missing value, if train has one, comes last as ``<column>_nan``.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.expr(_clean(c)).alias("value"))
+                      for c in columns]).cast("array<struct<column:string,value:double>>")
+    order = Window.partitionBy("column").orderBy(F.col("value").asc_nulls_last())
+    text = F.coalesce(python_float_text(F.col("value")), F.lit("nan"))
+    return (train.select(F.inline(cells)).distinct()
+            .select("column", (F.row_number().over(order) - 1).alias("rank"), "value",
+                    F.concat("column", F.lit("_"), text).alias("name")))
+
+
 def scaler_stats(enc: FeatureEncoder, spark) -> DataFrame:
     """Fitted statistics as a table: (column, mean, sd, scale, n)."""
     rows = [(c, enc.means[c], enc.sds[c], enc.scales[c], enc.counts[c]) for c in enc.continuous]
@@ -177,15 +177,6 @@ def scaler_stats(enc: FeatureEncoder, spark) -> DataFrame:
                                        "n bigint")
 
 
-def category_table(enc: FeatureEncoder, spark) -> DataFrame:
-    """Encoding order of categories: (column, rank, value, name)."""
-    rows = []
-    for c in enc.categorical:
-        for r, v in enumerate(enc.categories[c]):
-            rows.append((c, r, v, f"{c}_nan" if v is None else f"{c}_{value_text(v)}"))
-    return spark.createDataFrame(rows, "column string, rank int, value double, name string")
-
-
 def catalog(enc: FeatureEncoder, spark) -> DataFrame:
     """One row per encoded feature: (position, name, kind, n_features, version)."""
     feats = enc.features()

@@ -12,6 +12,10 @@ from scorewright.plans.accounts import split_accounts
 from scorewright.tables import read_table
 
 
+#: The continuous features alone: scaling needs no categories.
+SCALED = ct.FeatureContract("scaled", tuple(layout.CONTINUOUS), (), ())
+
+
 def contract_from_tables(spark: SparkSession, tables: str, name: str = "credit_default"
                          ) -> ct.FeatureContract:
     return ct.FeatureContract.from_table(read_table(spark, tables, "feature_contracts"), name)
@@ -27,21 +31,21 @@ def fitted(spark: SparkSession, tables: str, contract: ct.FeatureContract | None
 
 def scaler_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Mean and population sd of each continuous feature over train rows."""
-    _, enc = fitted(spark, tables)
+    _, enc = fitted(spark, tables, SCALED)
     return fe.scaler_stats(enc, spark)
 
 
 def standard_scale(spark: SparkSession, tables: str) -> DataFrame:
     """Continuous features standardised with train statistics, for every row."""
-    rows, enc = fitted(spark, tables)
-    feats = [f for f in enc.features() if f.kind == "continuous"]
-    return rows.select("position", "split", *[F.expr(f.sql).alias(f.name) for f in feats])
+    rows, enc = fitted(spark, tables, SCALED)
+    return rows.select("position", "split",
+                       *[F.expr(f.sql).alias(f.name) for f in enc.features()])
 
 
 def one_hot_categories(spark: SparkSession, tables: str) -> DataFrame:
     """Category values seen in train per categorical feature, in encoding order."""
-    _, enc = fitted(spark, tables)
-    return fe.category_table(enc, spark)
+    rows, _ = split_accounts(spark, tables)
+    return fe.train_categories(rows.where(F.col("split") == "train"), layout.CATEGORICAL)
 
 
 def one_hot_encode(spark: SparkSession, tables: str) -> DataFrame:

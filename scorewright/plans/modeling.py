@@ -149,8 +149,8 @@ def train_baseline_job(spark: SparkSession, tables: str) -> DataFrame:
     return evaluate_and_store(spark, "baseline", model, p)
 
 
-TREE_ALGORITHMS = {"depth": ("xgboost", tr.DEPTH_LIMITED),
-                   "leaves": ("lightgbm", tr.LEAF_LIMITED)}
+TREE_ALGORITHMS = {"depth": ("boosted_depth", tr.DEPTH_LIMITED),
+                   "leaves": ("boosted_leaves", tr.LEAF_LIMITED)}
 
 
 def train_tree_job(spark: SparkSession, tables: str, algorithm: str = "depth") -> DataFrame:
@@ -191,12 +191,12 @@ def score_job(spark: SparkSession, tables: str, model_name: str = "baseline",
     """Score every raw account row with a pinned published version and its encoder.
 
     Without a registry folder, a fresh registry is made and the baseline is
-    trained and published into it first. A version that was never published
+    trained and published into it first, as v1.0.0 and no other version. A version that was never published
     is an error.
     """
     if registry_root is None:
         registry = rg.Registry(spark, new_run_dir(spark, "registry"))
-        publish_baseline(spark, tables, registry, model_version)
+        publish_baseline(spark, tables, registry)
     else:
         registry = rg.Registry(spark, registry_root)
     model = registry.load_model(model_name, model_version)

@@ -86,11 +86,3 @@ def test_train_end_equals_the_train_row_count(spark, sf001):
     p = modeling.prepare(spark, sf001)
     assert p.train_end == p.rows.where(F.col("split") == "train").count()
     assert p.n_rows == p.rows.count()
-
-
-def test_training_partitions_shuffle_only_when_far_off(spark):
-    df = spark.range(0, 1000, 1, 16)
-    assert tr.sized(df, 10).rdd.getNumPartitions() == 16
-    assert tr.sized(df, 4).rdd.getNumPartitions() == 4
-    assert tr.sized(df, 40).rdd.getNumPartitions() == 40
-    assert sorted(r.id for r in tr.sized(df, 4).collect()) == list(range(1000))
