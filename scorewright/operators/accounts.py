@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorewright.workspace import append_at, last_entry, log_length
+
 
 def duplicate_ids(df: DataFrame, key: str = "id", loaded_at: str = "loaded_at") -> DataFrame:
     """Ids seen at least twice: rows, distinct full rows, first and last load time.
@@ -47,3 +50,22 @@ def merge_current(current: DataFrame | None, updates: DataFrame, key: str = "id"
     """Upsert ``updates`` into a current table: the later load wins per key."""
     rows = updates if current is None else current.unionByName(updates)
     return current_rows(rows, key, loaded_at, updates.columns)
+
+
+def upsert_current(updates: DataFrame, folder: str, key: str = "id", loaded_at: str = "loaded_at"
+                   ) -> DataFrame:
+    """Merge ``updates`` into the current table kept in ``folder`` and return the new state.
+
+    Every merge writes the whole table to a part of its own and then adds it to the folder's
+    log, so readers always see a finished state. A merge that finds that another one was
+    faster starts again from that one's result.
+    """
+    spark = updates.sparkSession
+    log = f"{folder}/log"
+    while True:
+        number, last = log_length(spark, log), last_entry(spark, log)
+        current = None if last is None else spark.read.parquet(last)
+        path = f"{folder}/data/{uuid.uuid4().hex}"
+        merge_current(current, updates, key, loaded_at).write.mode("errorifexists").parquet(path)
+        if append_at(spark, log, number, path):
+            return spark.read.parquet(path)

@@ -14,8 +14,8 @@ levels instead:
    as a Parquet table in the shared checkpoint folder, so both levels below
    read it instead of recomputing it from the scored table.
 2. Distinct scores are cut into ranges at approximate quantiles of the
-   distinct scores (``SCORE_RANGES`` of them, found by one sketch
-   aggregate), so ranges hold similar numbers of rows even when a model's
+   distinct scores (as many as the histogram's size asks for, found by one
+   sketch aggregate), so ranges hold similar numbers of rows even when a model's
    scores crowd into a narrow interval. Totals per (group, range) are small;
    a window over those ranges gives each range the counts above it, and a
    window inside each (group, range) finishes the running sums.
@@ -33,9 +33,10 @@ from pyspark.sql import functions as F
 
 from scorewright.functions.expressions import calibration_bin
 from scorewright.functions.ranges import quantile_edges, with_range_index
+from scorewright.operators.ordering import with_positions
 from scorewright.workspace import stored
 
-SCORE_RANGES = 1024
+ROWS_PER_RANGE = 1_000_000  # distinct scores that one task ranks
 BINNED_WIDTH = 1.0 / 65536  # histogram width for the approximate AUC
 
 
@@ -57,21 +58,20 @@ def score_histogram(usable: DataFrame, group_cols: Sequence[str], label: str = "
             .agg(F.sum(y).alias("pos"), F.sum(F.lit(1.0) - y).alias("neg")))
 
 
-def score_edges(hist: DataFrame, prob: str = "p", ranges: int = SCORE_RANGES) -> list[float]:
-    """Range edges at approximate quantiles of the distinct scores."""
-    return quantile_edges(hist, F.col(prob), ranges)
+def score_edges(hist: DataFrame, prob: str = "p", rows_per_range: int = ROWS_PER_RANGE
+                ) -> list[float]:
+    """Edges at approximate quantiles that cut a stored histogram into ranges of about
+    ``rows_per_range`` rows."""
+    return quantile_edges(hist, F.col(prob), -(-hist.count() // rows_per_range))
 
 
-def running_totals(hist: DataFrame, group_cols: Sequence[str], prob: str = "p",
-                   edges: Sequence[float] | None = None) -> DataFrame:
+def running_totals(hist: DataFrame, group_cols: Sequence[str], prob: str,
+                   edges: Sequence[float]) -> DataFrame:
     """Add ``tp`` and ``fp``: label totals at scores >= this one within the group.
 
-    ``edges`` cut the scores into ranges (see ``score_edges``); without them
-    ranges are equal-width on [0, 1].
+    ``edges`` cut the scores into ranges (see ``score_edges``). Group columns hold no nulls.
     """
     g = list(group_cols)
-    if edges is None:
-        edges = [i / SCORE_RANGES for i in range(1, SCORE_RANGES)]
     hb = with_range_index(hist, F.col(prob), edges, "_bucket")
     totals = hb.groupBy(*g, "_bucket").agg(F.sum("pos").alias("_bpos"),
                                             F.sum("neg").alias("_bneg"))
@@ -116,9 +116,13 @@ def evaluate(scored: DataFrame, group_cols: Sequence[str], label: str = "y",
     precision at each distinct score weighted by its positives.
     """
     usable = usable_scores(scored, group_cols, label, prob, row_id)
-    hist = stored(score_histogram(usable, group_cols, label, prob), "score-histogram")
-    edges = score_edges(hist, prob)
-    return metrics_from_running(running_totals(hist, group_cols, prob, edges),
+    return evaluate_histogram(score_histogram(usable, group_cols, label, prob), group_cols, prob)
+
+
+def evaluate_histogram(hist: DataFrame, group_cols: Sequence[str], prob: str = "p") -> DataFrame:
+    """The metrics of ``evaluate`` from ``pos`` and ``neg`` counts per group and score."""
+    hist = stored(hist, "score-histogram")
+    return metrics_from_running(running_totals(hist, group_cols, prob, score_edges(hist, prob)),
                                 group_cols, prob)
 
 
@@ -149,24 +153,14 @@ def roc_auc_binned(scored: DataFrame, group_cols: Sequence[str], label: str = "y
     """Approximate ROC AUC from fixed-width score histograms.
 
     Scores in [0, 1] are cut into bins of width 2^-16; pairs inside one
-    bin count one half. Scores outside [0, 1] keep their exact value. The
-    histogram per group has at most 65,537 rows whatever the table size.
+    bin count one half. Scores outside [0, 1] keep their exact value.
     """
     g = list(group_cols)
     usable = usable_scores(scored, g, label, prob, row_id)
     p = F.col(prob)
     key = F.when((p >= 0) & (p <= 1), F.floor(p / BINNED_WIDTH) * BINNED_WIDTH).otherwise(p)
-    y = F.col(label).cast("double")
-    hist = (usable.withColumn("_bin", key).groupBy(*g, "_bin")
-            .agg(F.sum(y).alias("pos"), F.sum(1 - y).alias("neg")))
-    w = Window.partitionBy(*g).orderBy(F.desc("_bin")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    run = hist.withColumn("tp", F.sum("pos").over(w))
-    P = F.sum("pos")
-    N = F.sum("neg")
-    return run.groupBy(*g).agg(
-        F.try_divide(F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / 2)), P * N)
-        .alias("roc_auc_approx"))
+    hist = score_histogram(usable.withColumn("_bin", key), g, label, "_bin")
+    return evaluate_histogram(hist, g, "_bin").select(*g, F.col("roc_auc").alias("roc_auc_approx"))
 
 
 def score_quality(scored: DataFrame, group_cols: Sequence[str], prob: str = "p",
@@ -199,6 +193,69 @@ def score_quality(scored: DataFrame, group_cols: Sequence[str], prob: str = "p",
     )
 
 
+def lift(scored: DataFrame, group_cols: Sequence[str], parts: int = 10, label: str = "y",
+         prob: str = "p", row_id: str = "score_id") -> DataFrame:
+    """How many positives each tenth of a group holds, riskiest rows first.
+
+    Rows are ranked by descending score, ties by ``row_id``; ``decile`` 1 holds the highest
+    scores. ``lift`` is the positive rate over the group's, ``captured`` the share of the group's
+    positives in this and all higher-scored parts; both are null without positives. Ranks come
+    from global positions, so no task holds a whole group.
+    """
+    g = list(group_cols)
+    rows = usable_scores(scored, g, label, prob, row_id)
+    placed, _ = with_positions(rows, [*g, -F.col(prob), row_id], "_at")
+    totals = placed.groupBy(*g).agg(F.min("_at").alias("_start"), F.count(F.lit(1)).alias("_n"),
+                                    F.sum(label).alias("_positives"))
+    decile = F.expr(f"CAST({parts} * (_at - _start) DIV _n + 1 AS INT)")
+    tenths = placed.join(totals, g).groupBy(*g, decile.alias("decile")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(label).cast("long").alias("positives"),
+        F.min(prob).alias("min_p"), F.max(prob).alias("max_p"),
+        F.first("_n").alias("_n"), F.first("_positives").alias("_positives"))
+    so_far = Window.partitionBy(*g).orderBy("decile").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)  # one row per part
+    return tenths.select(
+        *g, "decile", "rows", "positives", "min_p", "max_p",
+        F.try_divide(F.col("positives") / F.col("rows"), F.col("_positives") / F.col("_n"))
+        .alias("lift"),
+        F.try_divide(F.sum("positives").over(so_far), F.col("_positives")).alias("captured"))
+
+
+def score_drift(scored: DataFrame, model_col: str = "model_name", run_col: str = "run_id",
+                time_col: str = "scored_at", prob: str = "p", row_id: str = "score_id",
+                n_bins: int = 10, least_share: float = 0.0001) -> DataFrame:
+    """Population stability index between each run of a model and the run before it.
+
+    Runs are ordered by their earliest score. One row per run and calibration bin that holds
+    scores of either run; a share of 0 counts as ``least_share`` in the contribution. Rows are
+    reduced to one row of bin counts per run, and the rest works on these.
+    """
+    usable = scored.select(model_col, run_col, time_col, prob, row_id).where(
+        F.col(prob).isNotNull() & ~F.isnan(prob)).distinct().withColumn(
+        "_bin", calibration_bin(prob, n_bins))
+    shares = F.array(*[F.count_if(F.col("_bin") == i) / F.count(F.lit(1)) for i in range(n_bins)])
+    runs = usable.groupBy(model_col, run_col).agg(F.min(time_col).alias("_began"),
+                                                  shares.alias("_shares"))
+    order = Window.partitionBy(model_col).orderBy("_began", run_col)
+    pairs = runs.select(
+        model_col, run_col, F.lag(run_col).over(order).alias("previous_run_id"),
+        F.arrays_zip(F.col("_shares").alias("share"),
+                     F.lag("_shares").over(order).alias("previous_share")).alias("_bins")
+    ).where(F.col("previous_run_id").isNotNull())
+
+    def part(b: Column) -> Column:
+        now, then = (F.when(b[c] == 0, least_share).otherwise(b[c])
+                     for c in ("share", "previous_share"))
+        return (now - then) * F.ln(now / then)
+
+    psi = F.aggregate("_bins", F.lit(0.0), lambda total, b: total + part(b))
+    return (pairs.select(model_col, run_col, "previous_run_id", psi.alias("psi"),
+                         F.posexplode("_bins").alias("bin", "_b"))
+            .where((F.col("_b.share") > 0) | (F.col("_b.previous_share") > 0))
+            .select(model_col, run_col, "bin", "previous_run_id", "_b.share", "_b.previous_share",
+                    part(F.col("_b")).alias("contribution"), "psi"))
+
+
 PROMOTION_MIN_AUC_GAIN = 0.005
 PROMOTION_MAX_BRIER_REGRESSION = 0.005
 

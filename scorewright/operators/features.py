@@ -22,6 +22,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -156,6 +157,19 @@ def fit_encoder(train: DataFrame, contract: FeatureContract,
     return enc
 
 
+def save_encoder(enc: FeatureEncoder, spark, folder: str) -> None:
+    """Save a fitted encoding: as a pipeline that encodes, and as the state it was made of."""
+    PipelineModel(stages=[enc.transformer()]).write().save(f"{folder}/encoder")
+    spark.createDataFrame([(enc.to_json(),)], "state string").write.mode(
+        "errorifexists").json(f"{folder}/encoder_state")
+
+
+def load_encoder(spark, folder: str) -> FeatureEncoder:
+    """The encoding that ``save_encoder`` saved in ``folder``."""
+    return FeatureEncoder.from_json(spark.read.schema("state string")
+                                    .json(f"{folder}/encoder_state").first().state)
+
+
 def train_categories(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The values of each categorical column in encoding order: (column, rank, value, name).
 

@@ -37,9 +37,12 @@ def _sort_key(c: str | Column, descending: bool = False) -> Column:
 
 
 def with_positions(df: DataFrame, order_cols: Sequence[str], position_col: str = "position",
-                   partitions: int | None = None) -> tuple[DataFrame, int]:
+                   partitions: int | None = None, keep: Sequence[str] | None = None
+                   ) -> tuple[DataFrame, int]:
     """Add a 0-based gap-free ``position`` in ``order_cols`` order (NULLs last).
 
+    Only the columns in ``keep`` (default: all) are stored and returned.
+
     Rows equal in every order column are placed in an arbitrary but fixed
     order. Returns the positioned rows (read from the stored table) and the
     row count. Apply it to a deterministic input, such as a table scan: the
@@ -51,8 +54,9 @@ def with_positions(df: DataFrame, order_cols: Sequence[str], position_col: str =
     # Without a partition count, adaptive execution sizes the ranges to the data.
     ranged = (salted.repartitionByRange(partitions, *keys) if partitions
               else salted.repartitionByRange(*keys))
+    columns = list(df.columns if keep is None else keep)
     tagged = ranged.sortWithinPartitions(*keys).select(
-        "*", F.spark_partition_id().alias("_part"),
+        *[F.col(f"`{c}`") for c in columns], F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_row"))
     path = new_run_dir(spark, "positions")
     tagged.write.mode("errorifexists").parquet(path)
@@ -64,11 +68,11 @@ def with_positions(df: DataFrame, order_cols: Sequence[str], position_col: str =
         offsets.append((part, total))
         total += cnt
     if not offsets:
-        return (df.withColumn(position_col, F.lit(None).cast("long")).where(F.lit(False)), 0)
+        return (stored.select(*columns).withColumn(position_col, F.lit(None).cast("long")).where(F.lit(False)), 0)
     # One row per partition: the size of this table is bounded by the partition count.
     offset_df = spark.createDataFrame(offsets, "_part int, _offset long")
     local = F.col("_row") - F.shiftleft(F.col("_part").cast("long"), _ROW_BITS)
     out = (stored.join(F.broadcast(offset_df), "_part")
            .withColumn(position_col, F.col("_offset") + local)
-           .drop("_part", "_row", "_offset", "_salt"))
+           .drop("_part", "_row", "_offset"))
     return out, total

@@ -2,17 +2,16 @@
 
 Layout under a registry root:
 
-* ``data/<run>/...``    -- what a version carries besides lineage (metrics,
-  calibration, models); written first, under a folder unique to the run;
-* ``lineage/run=<run>`` -- one lineage row per published version; written
-  last, so a run that stops midway leaves no half-published version.
+* ``data/run=<run>/...`` -- what versions carry besides lineage (metrics, calibration,
+  models), under a folder unique to the run;
+* ``lineage/run=<run>``  -- one lineage row per version;
+* ``published/<number>`` -- the log of finished runs, one small file per run, written last.
 
-Versions are listed from lineage only. A version whose data was written but
-whose lineage never was is invisible, and a retry publishes it normally.
-Lineage of one version can appear in two runs only if a run died while its
-lineage write was committing; readers keep the first publication.
+A run counts once the log names it, so one that stops midway leaves no half-published
+version, and a retry publishes normally. If two runs publish the same version at the same
+time, the one that the log names first has it for good, whatever the times of the requests.
 
-The first request per exact (model_name, model_version), by request time
+Within a run, the first request per exact (model_name, model_version), by request time
 then request id, wins; every later one is refused. The winner of each key is
 found with a ``min`` over a struct (a partial aggregate, so a version asked
 for very often is reduced before the shuffle).
@@ -21,12 +20,10 @@ for very often is reduced before the shuffle).
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorewright.workspace import list_dirs, path_exists, stored
+from scorewright.workspace import append, log_entries, path_exists, stored
 
 KEY = ["model_name", "model_version"]
 LINEAGE_FIELDS = ["training_source", "training_end_index", "feature_version", "n_features",
@@ -58,14 +55,11 @@ def first_requests(requests: DataFrame, time_col: str = "requested_at") -> DataF
                        *[F.col(f"_w.{c}").alias(c) for c in LINEAGE_FIELDS])
 
 
-def earliest_per_version(lineage: DataFrame) -> DataFrame:
-    """Keep one lineage row per version: the first publication (with its run)."""
-    packed = F.struct(F.col("registered_at").alias("_t"), F.col("request_id").alias("_id"),
-                      *[F.col(c).alias(c) for c in [*LINEAGE_FIELDS, "run"]])
-    best = lineage.groupBy(*KEY).agg(F.min(packed).alias("_w"))
-    return best.select(*KEY, F.col("_w._id").alias("request_id"),
-                       F.col("_w._t").alias("registered_at"),
-                       *[F.col(f"_w.{c}").alias(c) for c in [*LINEAGE_FIELDS, "run"]])
+def first_published(lineage: DataFrame) -> DataFrame:
+    """One lineage row per version: that of the run with the lowest ``number`` in the log."""
+    fields = [c for c in [*LINEAGE_COLUMNS, "run"] if c not in KEY]
+    best = lineage.groupBy(*KEY).agg(F.min_by(F.struct(*fields), "number").alias("_w"))
+    return best.select(*KEY, "_w.*")
 
 
 def statuses(requests: DataFrame, published: DataFrame) -> DataFrame:
@@ -116,26 +110,21 @@ class Registry:
     def lineage_path(self) -> str:
         return f"{self.root}/lineage"
 
+    @property
+    def log(self) -> str:
+        return f"{self.root}/published"
+
     def data_path(self, run: str) -> str:
         return f"{self.root}/data/run={run}"
 
-    def catalog(self, before: str | None = None, including: str | None = None) -> DataFrame:
+    def catalog(self) -> DataFrame:
         """One lineage row per published version (empty for a new registry), with the
-        ``run`` that published it.
-
-        ``before`` keeps only runs whose name sorts before it (plus ``including``);
-        streams name their runs by batch so that a replayed batch can ignore its
-        own earlier attempt.
-        """
-        runs = [d for d in list_dirs(self.spark, self.lineage_path) if d.startswith("run=")]
-        if before is not None:
-            runs = [d for d in runs if d[4:] < before or d[4:] == including]
-        done = [f"{self.lineage_path}/{d}" for d in runs
-                if path_exists(self.spark, f"{self.lineage_path}/{d}/_SUCCESS")]
-        if not done:
-            return self.spark.createDataFrame([], STORED_SCHEMA)
-        lineage = self.spark.read.schema(STORED_SCHEMA).parquet(*done)
-        return earliest_per_version(lineage).select(*LINEAGE_COLUMNS, "run")
+        ``run`` that published it."""
+        runs = log_entries(self.spark, self.log).withColumnRenamed("text", "run")
+        lineage = (self.spark.read.schema(STORED_SCHEMA).option("recursiveFileLookup", True)
+                   .parquet(self.lineage_path) if path_exists(self.spark, self.lineage_path)
+                   else self.spark.createDataFrame([], STORED_SCHEMA))
+        return first_published(lineage.join(runs, "run")).select(*LINEAGE_COLUMNS, "run")
 
     def lookup(self, model_name: str, model_version: str) -> DataFrame:
         """The lineage row of one version; raises ``VersionNotFound`` if absent."""
@@ -159,9 +148,10 @@ class Registry:
             df.write.mode("errorifexists").parquet(f"{base}/{name}")
 
     def write_lineage(self, versions: DataFrame, run: str) -> None:
-        """Last phase: the lineage rows that make the versions visible."""
+        """Last phase: the lineage rows, and the log entry that makes them count."""
         versions.select(*LINEAGE_COLUMNS, F.lit(run).alias("run")).write.mode(
             "errorifexists").parquet(f"{self.lineage_path}/run={run}")
+        append(self.spark, self.log, run)
 
     def register(self, requests: DataFrame, payload: dict[str, DataFrame] | None = None
                  ) -> DataFrame:
@@ -177,20 +167,33 @@ class Registry:
             self.write_lineage(new, run)
         return statuses(requests, self.catalog())
 
-    def publish(self, version_rows: DataFrame, model=None) -> str:
-        """Publish given lineage rows (and optionally a fitted pipeline saved with
-        them); raises ``VersionExists`` for a published version. Returns the run."""
-        clash = version_rows.select(*KEY).join(self.catalog().select(*KEY), KEY)
-        if not clash.isEmpty():
-            first = clash.first()
-            raise VersionExists(f"{first.model_name} {first.model_version} is already published")
+    def publish(self, version_rows: DataFrame, model=None,
+                payload: dict[str, DataFrame] | None = None) -> str:
+        """Publish given lineage rows, with a fitted pipeline and result tables if given.
+
+        Raises ``VersionExists`` if a version is published already, also if another run
+        publishes it meanwhile; what is published stays. Returns the run.
+        """
         run = uuid.uuid4().hex
-        self.write_data(version_rows, run)
+        self._refuse_existing(version_rows, run)
+        self.write_data(version_rows, run, payload)
         if model is not None:
             model.write().save(f"{self.data_path(run)}/model")
         self.write_lineage(version_rows, run)
+        self._refuse_existing(version_rows, run)
         return run
 
+    def _refuse_existing(self, version_rows: DataFrame, run: str) -> None:
+        others = self.catalog().where(F.col("run") != run).select(*KEY)
+        clash = version_rows.select(*KEY).join(others, KEY).first()
+        if clash is not None:
+            raise VersionExists(f"{clash.model_name} {clash.model_version} is already published")
+
+    def read_data(self, model_name: str, model_version: str, name: str) -> DataFrame:
+        """A result table that was published with a version."""
+        run = self.lookup(model_name, model_version).first().run
+        return self.spark.read.parquet(f"{self.data_path(run)}/{name}")
+
     def load_model(self, model_name: str, model_version: str):
         """The fitted pipeline (encoder and model together) of a published version."""
         from pyspark.ml import PipelineModel
@@ -200,10 +203,3 @@ class Registry:
         if not path_exists(self.spark, path):
             raise VersionNotFound(f"{model_name} {model_version} has no saved model")
         return PipelineModel.load(path)
-
-
-def versions_listing(catalog: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
-    """Listing for some models only (an unknown model gives no rows)."""
-    if names is not None:
-        catalog = catalog.where(F.col("model_name").isin(list(names)))
-    return listing(catalog)

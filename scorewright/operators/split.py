@@ -50,13 +50,15 @@ def temporal_order(df: DataFrame, order_cols: Sequence[str] = ("id", "loaded_at"
 def temporal_split(df: DataFrame, time_col: str = "id", target: str = "y",
                    tie_cols: Sequence[str] | None = None,
                    fractions: Sequence[float] = SPLIT_FRACTIONS,
-                   partitions: int | None = None) -> tuple[DataFrame, int]:
+                   partitions: int | None = None, keep: Sequence[str] | None = None
+                   ) -> tuple[DataFrame, int]:
     """Add ``position`` and ``split`` (train, validation, test) in time order.
 
     Rows are ordered by ``time_col`` and then ``tie_cols`` (by default
     ``loaded_at`` followed by every other column in table order, NULLs last),
     so rows that share a time but differ in content always fall in the same
-    order. Fails if the time or target column is absent. Returns the rows
+    order. Only the columns in ``keep`` (default: all) are stored and returned.
+    Fails if the time or target column is absent. Returns the rows
     and n.
     """
     require(df, [time_col, target])
@@ -64,12 +66,12 @@ def temporal_split(df: DataFrame, time_col: str = "id", target: str = "y",
         first = ["loaded_at"] if "loaded_at" in df.columns else []
         tie_cols = first + [c for c in df.columns if c not in (time_col, *first)]
     order = [time_col] + [c for c in tie_cols if c in df.columns]
-    positioned, n = with_positions(df, order, "position", partitions)
+    positioned, n = with_positions(df, order, "position", partitions, keep)
     a, b = split_bounds(n, fractions)
     pos = F.col("position")
     split = (F.when(pos < a, F.lit(SPLITS[0])).when(pos < b, F.lit(SPLITS[1]))
              .otherwise(F.lit(SPLITS[2])))
-    cols = [c for c in df.columns]
+    cols = list(df.columns if keep is None else keep)
     return positioned.select("position", split.alias("split"), *cols), n
 
 

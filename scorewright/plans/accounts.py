@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,11 @@ from scorewright.operators import projection as pj
 from scorewright.operators import split as sp
 from scorewright.operators import validation as va
 from scorewright.tables import read_table
+from scorewright.workspace import new_run_dir
 
 SPLIT_COLUMNS = ["position", "split", "id", "loaded_at", *layout.SEMANTIC_FEATURES, "y"]
+#: What decides the order of rows with one id, all in table order.
+TIES = ("loaded_at", *layout.SEMANTIC_FEATURES, "y")
 
 
 def raw_accounts(spark: SparkSession, tables: str) -> DataFrame:
@@ -25,10 +30,13 @@ def semantic_accounts(spark: SparkSession, tables: str) -> DataFrame:
     return pj.semantic_rename(raw_accounts(spark, tables))
 
 
-def split_accounts(spark: SparkSession, tables: str) -> tuple[DataFrame, int]:
-    """Semantic rows with ``position`` and ``split`` in (id, loaded_at) order, and n."""
-    rows, n = sp.temporal_split(semantic_accounts(spark, tables))
-    return rows.select(*SPLIT_COLUMNS), n
+def split_accounts(spark: SparkSession, tables: str, columns: Sequence[str] = SPLIT_COLUMNS[2:]
+                   ) -> tuple[DataFrame, int]:
+    """Semantic rows with ``position`` and ``split`` in (id, loaded_at) order, and n.
+
+    Only ``columns`` are stored on the way, so a job that needs few should name them.
+    """
+    return sp.temporal_split(semantic_accounts(spark, tables), tie_cols=TIES, keep=columns)
 
 
 def require_columns(spark: SparkSession, tables: str) -> DataFrame:
@@ -95,9 +103,14 @@ def duplicate_ids(spark: SparkSession, tables: str) -> DataFrame:
     return acc.duplicate_ids(raw_accounts(spark, tables))
 
 
-def current_accounts(spark: SparkSession, tables: str) -> DataFrame:
-    """One current row per account id: the latest loaded snapshot wins."""
-    return acc.merge_current(None, raw_accounts(spark, tables))
+def current_accounts(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
+    """One current row per account id: the latest loaded snapshot wins.
+
+    The rows are merged into the current table in folder ``table`` (by default a new one), so
+    merging the same rows again changes nothing.
+    """
+    target = table or new_run_dir(spark, "current-accounts")
+    return acc.upsert_current(raw_accounts(spark, tables), target)
 
 
 def temporal_order(spark: SparkSession, tables: str) -> DataFrame:
@@ -114,7 +127,7 @@ def temporal_split(spark: SparkSession, tables: str) -> DataFrame:
 
 def split_label_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Rows and default labels per split."""
-    rows, _ = split_accounts(spark, tables)
+    rows, _ = split_accounts(spark, tables, ["y"])
     return sp.split_label_counts(rows)
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorewright import layout
+from scorewright.functions.expressions import clean_double
 from scorewright.operators import evaluation as ev
 from scorewright.tables import read_table
 
@@ -63,6 +65,41 @@ def score_quality_report(spark: SparkSession, tables: str) -> DataFrame:
     return ev.score_quality(_scores(spark, tables), ["model_name", "model_version"])
 
 
+def lift_table(spark: SparkSession, tables: str) -> DataFrame:
+    """How many defaults the riskiest tenths of each model's scores capture."""
+    return ev.lift(_scores(spark, tables), GROUP)
+
+
+def score_drift_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Population stability of the scores between successive runs of each model."""
+    return ev.score_drift(_scores(spark, tables))
+
+
+def segment_evaluation(spark: SparkSession, tables: str) -> DataFrame:
+    """Metrics per model for customer groups by sex, education and marital status.
+
+    An account's groups are those of its last row in time order. Scores are counted per account
+    and value before they meet the accounts; adaptive execution splits an account that still has
+    a large share of them.
+    """
+    columns = {"SEX": "x2", "EDUCATION": "x3", "MARRIAGE": "x4"}
+    raw = read_table(spark, tables, "credit_raw")
+    order = ["loaded_at", *layout.RAW_FEATURES, "y"]
+    last = F.max_by(F.struct(*columns.values()),
+                    F.struct(*[F.struct(F.col(c).isNull(), F.col(c)) for c in order]))
+    accounts = raw.groupBy("id").agg(last.alias("_a"))
+    usable = ev.usable_scores(_scores(spark, tables), [*GROUP, "id"])
+    scores = ev.score_histogram(usable, [*GROUP, "id"]).join(accounts, "id", "left")
+    # A missing value is NaN until the end, since groups are joined on it.
+    cells = F.array(*[F.struct(F.lit(name).alias("column"), F.coalesce(
+        F.col("_a")[c], F.lit(float("nan"))).alias("value")) for name, c in columns.items()])
+    keys = [*GROUP, "column", "value"]
+    hist = (scores.select(*GROUP, "p", "pos", "neg", F.inline(cells)).groupBy(*keys, "p")
+            .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))
+    return ev.evaluate_histogram(hist, keys).withColumn("value", clean_double("value")).select(
+        *keys, "roc_auc", "pr_auc", "brier_score", "n", "positives")
+
+
 def promotion_decision(spark: SparkSession, tables: str, split: str = "validation",
                        baseline: dict[str, str] | None = None) -> DataFrame:
     """Promotion verdict of every model version against the baseline version."""

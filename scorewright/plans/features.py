@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from scorewright import layout
 from scorewright.operators import contracts as ct
 from scorewright.operators import features as fe
+from scorewright.operators.drift import split_drift
 from scorewright.plans.accounts import split_accounts
 from scorewright.tables import read_table
+from scorewright.workspace import new_run_dir
 
 
 #: The continuous features alone: scaling needs no categories.
@@ -21,12 +23,11 @@ def contract_from_tables(spark: SparkSession, tables: str, name: str = "credit_d
     return ct.FeatureContract.from_table(read_table(spark, tables, "feature_contracts"), name)
 
 
-def fitted(spark: SparkSession, tables: str, contract: ct.FeatureContract | None = None
+def fitted(spark: SparkSession, tables: str, contract: ct.FeatureContract = ct.CREDIT_DEFAULT
            ) -> tuple[DataFrame, fe.FeatureEncoder]:
-    """Split rows and an encoder fitted on their train rows."""
-    rows, _ = split_accounts(spark, tables)
-    enc = fe.fit_encoder(rows.where(F.col("split") == "train"), contract or ct.CREDIT_DEFAULT)
-    return rows, enc
+    """Split rows with the contract's features, and an encoder fitted on their train rows."""
+    rows, _ = split_accounts(spark, tables, contract.features)
+    return rows, fe.fit_encoder(rows.where(F.col("split") == "train"), contract)
 
 
 def scaler_stats(spark: SparkSession, tables: str) -> DataFrame:
@@ -44,7 +45,7 @@ def standard_scale(spark: SparkSession, tables: str) -> DataFrame:
 
 def one_hot_categories(spark: SparkSession, tables: str) -> DataFrame:
     """Category values seen in train per categorical feature, in encoding order."""
-    rows, _ = split_accounts(spark, tables)
+    rows, _ = split_accounts(spark, tables, layout.CATEGORICAL)
     return fe.train_categories(rows.where(F.col("split") == "train"), layout.CATEGORICAL)
 
 
@@ -58,15 +59,19 @@ def one_hot_encode(spark: SparkSession, tables: str) -> DataFrame:
 
 def ordinal_encode(spark: SparkSession, tables: str) -> DataFrame:
     """Repayment-status columns as their index in the levels -2..9 (else -1)."""
-    rows, _ = split_accounts(spark, tables)
+    rows, _ = split_accounts(spark, tables, layout.ORDINAL)
     enc = fe.FeatureEncoder("ordinal", "", [], [], list(layout.ORDINAL))
     return rows.select("position", "split",
                        *[F.expr(f.sql).alias(f.name) for f in enc.features()])
 
 
-def preprocess(spark: SparkSession, tables: str) -> DataFrame:
-    """The full encoded feature set of every row, one row per row and feature."""
+def preprocess(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """The full encoded feature set of every row, one row per row and feature.
+
+    The fitted encoding is saved in ``out`` (by default a fresh run folder) for later rows.
+    """
     rows, enc = fitted(spark, tables, contract_from_tables(spark, tables))
+    fe.save_encoder(enc, spark, out or new_run_dir(spark, "preprocess"))
     encoded = enc.transform(rows, keep=["position", "split"])
     return fe.to_long(encoded, enc, ["position", "split"])
 
@@ -77,7 +82,14 @@ def feature_catalog(spark: SparkSession, tables: str) -> DataFrame:
     return fe.catalog(enc, spark)
 
 
+def split_drift_report(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each feature's distribution in validation and test is from that in train."""
+    contract = contract_from_tables(spark, tables)
+    rows, _ = split_accounts(spark, tables, contract.features)
+    return split_drift(rows, contract)
+
+
 def feature_bin_edges(spark: SparkSession, tables: str, bins: int = 255) -> DataFrame:
     """Approximate quantile edges of the continuous features over train rows."""
-    rows, _ = split_accounts(spark, tables)
+    rows, _ = split_accounts(spark, tables, layout.CONTINUOUS)
     return fe.bin_edges(rows.where(F.col("split") == "train"), layout.CONTINUOUS, bins)

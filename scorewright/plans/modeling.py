@@ -8,7 +8,9 @@ recompute training.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -21,12 +23,17 @@ from scorewright.operators import projection as pj
 from scorewright.operators import registry as rg
 from scorewright.operators import split as sp
 from scorewright.operators import training as tr
+from scorewright.plans import trained
 from scorewright.plans.accounts import semantic_accounts, split_accounts
 from scorewright.plans.features import contract_from_tables
+from scorewright.plans.records import compare_models_job
 from scorewright.sources import snapshots as snap
 from scorewright.workspace import new_run_dir
 
 METRIC_COLUMNS = ["model", "roc_auc", "pr_auc", "brier_score"]
+#: What a published version holds of its evaluation.
+RESULTS = ("model_name string, model_version string, roc_auc double, pr_auc double, "
+           "brier_score double, promoted boolean")
 
 
 @dataclass
@@ -54,12 +61,11 @@ def train_rows(p: Prepared) -> DataFrame:
     return p.rows.where((F.col("split") == "train") & F.col("label").isNotNull())
 
 
-def evaluate_and_store(spark: SparkSession, name: str, model: PipelineModel, p: Prepared,
-                       split: str = "validation", folder: str | None = None) -> DataFrame:
-    """Score one split once, write the model, its metrics and calibration to a
-    fresh run folder (or ``folder``, which must not exist yet), and return the
-    stored metrics. Earlier runs are never touched."""
-    base = folder or new_run_dir(spark, f"train-{name}")
+def store_results(spark: SparkSession, name: str, model: PipelineModel, p: Prepared,
+                  hyperparameters: dict, split: str = "validation") -> str:
+    """Score one split once and write the model, its metrics, calibration and record to a
+    fresh run folder, which is returned. Earlier runs are never touched."""
+    base = new_run_dir(spark, f"train-{name}")
     rows = p.rows.where((F.col("split") == split) & F.col("label").isNotNull())
     scored = (tr.score(model, rows, ["position", "label"])
               .select(F.lit(name).alias("model"), "position", F.col("label").alias("y"), "p")
@@ -72,6 +78,16 @@ def evaluate_and_store(spark: SparkSession, name: str, model: PipelineModel, p:
         calibration.write.mode("errorifexists").parquet(f"{base}/calibration")
     finally:
         scored.unpersist()
+    trained.write_record(spark, base, name, split, p.train_end, p.encoder.version,
+                         len(p.encoder.features()), hyperparameters)
+    return base
+
+
+def evaluate_and_store(spark: SparkSession, tables: str, name: str, model: PipelineModel,
+                       p: Prepared, hyperparameters: dict) -> DataFrame:
+    """Store a model with its validation results as the current one of its name."""
+    base = store_results(spark, name, model, p, hyperparameters)
+    trained.make_current(spark, tables, name, base)
     return spark.read.parquet(f"{base}/metrics")
 
 
@@ -82,9 +98,7 @@ def build_features_job(spark: SparkSession, tables: str, out: str | None = None)
     out = out or new_run_dir(spark, "features")
     p = prepare(spark, tables)
     enc = p.encoder
-    PipelineModel(stages=[enc.transformer()]).write().save(f"{out}/encoder")
-    spark.createDataFrame([(enc.to_json(),)], "state string").write.mode(
-        "errorifexists").json(f"{out}/encoder_state")
+    fe.save_encoder(enc, spark, out)
     fe.catalog(enc, spark).write.mode("errorifexists").parquet(f"{out}/catalog")
     encoded = enc.transform(p.rows, keep=["position", "split", "label"])
     snap.write_features(encoded, f"{out}/features")
@@ -106,7 +120,7 @@ def feature_snapshot(spark: SparkSession, tables: str, split: str = "train") ->
 
 def balanced_weights(spark: SparkSession, tables: str) -> DataFrame:
     """Class weights that balance the labels of the train rows."""
-    rows, _ = split_accounts(spark, tables)
+    rows, _ = split_accounts(spark, tables, ["y"])
     labelled = rows.where(F.col("split") == "train").select(pj.label_as_int().alias("label"))
     return tr.balanced_weights(labelled)
 
@@ -125,42 +139,123 @@ def batch_score(spark: SparkSession, tables: str) -> DataFrame:
     return p.rows.select("position", "split", tr.logistic_probability(model, p.encoder))
 
 
-def _boosted(spark: SparkSession, tables: str, settings: tr.BoostedSettings) -> DataFrame:
-    p = prepare(spark, tables)
-    model = tr.fit_boosted(train_rows(p), p.encoder, settings)
-    return tr.tree_importances(model, p.encoder, spark)
-
-
 def train_boosted_depth(spark: SparkSession, tables: str) -> DataFrame:
     """Feature importances of depth-limited boosted trees (300 trees, depth 5)."""
-    return _boosted(spark, tables, tr.DEPTH_LIMITED)
+    p = prepare(spark, tables)
+    model = tr.fit_boosted(train_rows(p), p.encoder, tr.DEPTH_LIMITED)
+    return tr.tree_importances(model, p.encoder, spark)
 
 
-def train_boosted_leaves(spark: SparkSession, tables: str) -> DataFrame:
-    """Feature importances of leaf-limited boosted trees (31 leaves, 20 rows per leaf)."""
-    return _boosted(spark, tables, tr.LEAF_LIMITED)
+def train_boosted_leaves(spark: SparkSession, tables: str,
+                         settings: tr.BoostedSettings = tr.LEAF_LIMITED) -> DataFrame:
+    """How often leaf-limited boosted trees (at most 31 leaves, 20 rows per leaf) split on each
+    feature. The trees are kept for scoring in a fresh run folder."""
+    p = prepare(spark, tables)
+    model = tr.fit_boosted(train_rows(p), p.encoder, settings)
+    model.write().save(f"{new_run_dir(spark, 'boosted-leaves')}/model")
+    return tr.tree_split_counts(model, p.encoder, spark)
 
 
-def train_baseline_job(spark: SparkSession, tables: str) -> DataFrame:
+def train_baseline_job(spark: SparkSession, tables: str, prepared: Prepared | None = None
+                       ) -> DataFrame:
     """Train the weighted logistic baseline, evaluate it on validation and store
-    model, metrics and calibration."""
-    p = prepare(spark, tables)
-    model = tr.fit_logistic(train_rows(p), p.encoder)
-    return evaluate_and_store(spark, "baseline", model, p)
+    model, metrics and calibration as its current result.
+
+    Jobs that train on the same tables can share what ``prepare`` returns.
+    """
+    p = prepared or prepare(spark, tables)
+    settings = tr.LogisticSettings()
+    model = tr.fit_logistic(train_rows(p), p.encoder, settings)
+    return evaluate_and_store(spark, tables, "baseline", model, p, asdict(settings))
 
 
 TREE_ALGORITHMS = {"depth": ("boosted_depth", tr.DEPTH_LIMITED),
                    "leaves": ("boosted_leaves", tr.LEAF_LIMITED)}
 
 
-def train_tree_job(spark: SparkSession, tables: str, algorithm: str = "depth") -> DataFrame:
-    """Train boosted trees (``depth`` or ``leaves``), evaluate on validation and store."""
+def train_tree_job(spark: SparkSession, tables: str, algorithm: str = "depth",
+                   prepared: Prepared | None = None, n_trees: int | None = None) -> DataFrame:
+    """Train boosted trees (``depth`` or ``leaves``), evaluate them on validation and store
+    them as the current result of ``boosted_depth`` or ``boosted_leaves``."""
     if algorithm not in TREE_ALGORITHMS:
         raise ValueError(f"algorithm must be one of {sorted(TREE_ALGORITHMS)}")
     name, settings = TREE_ALGORITHMS[algorithm]
-    p = prepare(spark, tables)
+    settings = replace(settings, n_trees=n_trees or settings.n_trees)
+    p = prepared or prepare(spark, tables)
     model = tr.fit_boosted(train_rows(p), p.encoder, settings)
-    return evaluate_and_store(spark, name, model, p)
+    return evaluate_and_store(spark, tables, name, model, p, asdict(settings))
+
+
+def tune_tree_job(spark: SparkSession, tables: str,
+                  settings: Sequence[tuple[int, int]] = ((31, 20), (31, 50)),
+                  n_trees: int = tr.LEAF_LIMITED.n_trees) -> DataFrame:
+    """Train leaf-limited trees for every pair of (leaves per tree, least rows per leaf) and
+    keep those with the best ROC AUC on validation as the current ``boosted_leaves``.
+
+    Ties go to fewer leaves, then to more rows per leaf. Where no setting has a defined
+    ROC AUC, none is chosen and the current model stays.
+    """
+    p = prepare(spark, tables)
+    tried = []
+    for leaves, least in sorted(set(settings)):
+        chosen = replace(tr.LEAF_LIMITED, max_leaves=leaves, min_leaf_rows=least, n_trees=n_trees)
+        model = tr.fit_boosted(train_rows(p), p.encoder, chosen)
+        folder = store_results(spark, "boosted_leaves", model, p, asdict(chosen))
+        r = spark.read.parquet(f"{folder}/record").first()
+        tried.append((folder, leaves, least, r.roc_auc, r.pr_auc, r.brier_score))
+    best = min((t for t in tried if t[3] is not None),
+               key=lambda t: (-t[3], t[1], -t[2]), default=None)
+    if best is not None:
+        trained.make_current(spark, tables, "boosted_leaves", best[0])
+    return spark.createDataFrame(
+        [(*t[1:], t is best) for t in tried],
+        "num_leaves int, min_child_samples int, roc_auc double, pr_auc double, "
+        "brier_score double, chosen boolean")
+
+
+def release_trained_job(spark: SparkSession, tables: str, version: str = "v1.0.0",
+                        registry_root: str | None = None) -> DataFrame:
+    """Publish the current baseline and boosted trees as ``version``, without training again.
+
+    Only a model that has no stored result yet is trained first. See ``release``.
+    """
+    jobs = {"baseline": train_baseline_job}
+    jobs.update({name: partial(train_tree_job, algorithm=a)
+                 for a, (name, _) in TREE_ALGORITHMS.items()})
+    absent = [n for n in jobs if not trained.is_trained(spark, tables, n)]
+    prepared = prepare(spark, tables) if absent else None
+    for name in absent:
+        jobs[name](spark, tables, prepared=prepared)
+    return release(spark, tables, list(jobs), version, registry_root)
+
+
+def release(spark: SparkSession, tables: str, names: Sequence[str], version: str,
+            registry_root: str | None = None) -> DataFrame:
+    """Publish the current results of the named models, and read them back from the registry.
+
+    A version holds the model with its encoder, its metrics, its comparison with the baseline
+    and its calibration. A model never trained and a version that exists are errors.
+    """
+    records = trained.current_records(spark, tables, names)
+    verdicts = {v.model_name: v for v in compare_models_job(spark, tables, records=records).collect()}
+    registry = rg.Registry(spark, registry_root or new_run_dir(spark, "registry"))
+    runs = []
+    for r in records.collect():
+        v = verdicts.get(r.model_name)
+        deltas = (None, None) if v is None else (v.auc_gain, v.pr_gain)
+        lineage = spark.createDataFrame(
+            [(r.model_name, version, None, r.written_at, "credit_raw", r.training_end_index,
+              r.feature_version, r.n_features, r.hyperparameters,
+              None if v is None else version, *deltas)], rg.LINEAGE_SCHEMA)
+        results = spark.createDataFrame(
+            [(r.model_name, version, r.roc_auc, r.pr_auc, r.brier_score,
+              None if v is None else v.promoted)], RESULTS)
+        runs.append(registry.publish(lineage, PipelineModel.load(f"{r.path}/model"), {
+            "metrics": results, "calibration": spark.read.parquet(f"{r.path}/calibration")}))
+    metrics = spark.read.schema(RESULTS).parquet(*[f"{registry.data_path(r)}/metrics" for r in runs])
+    return registry.catalog().join(metrics, rg.KEY).select(
+        *rg.KEY, "training_source", "training_end_index", "feature_version", "n_features",
+        "roc_auc", "pr_auc", "brier_score", "roc_auc_delta", "pr_auc_delta", "promoted")
 
 
 def lineage_row(spark: SparkSession, name: str, version: str, p: Prepared, source: str,
@@ -190,9 +285,9 @@ def score_job(spark: SparkSession, tables: str, model_name: str = "baseline",
               model_version: str = "v1.0.0", registry_root: str | None = None) -> DataFrame:
     """Score every raw account row with a pinned published version and its encoder.
 
-    Without a registry folder, a fresh registry is made and the baseline is
-    trained and published into it first, as v1.0.0 and no other version. A version that was never published
-    is an error.
+    Without a registry folder, a fresh registry is made and the baseline is trained and
+    published into it first, as v1.0.0 and no other version. A version that was never
+    published is an error.
     """
     if registry_root is None:
         registry = rg.Registry(spark, new_run_dir(spark, "registry"))

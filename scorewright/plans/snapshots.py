@@ -31,14 +31,19 @@ def split_snapshot(spark: SparkSession, tables: str, out: str | None = None) ->
     return back.select(*[c for c in rows.columns if c != "loaded_at"])
 
 
-def evaluation_snapshot(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Store metrics and calibration per model, then read every stored model back."""
+def evaluation_snapshot(spark: SparkSession, tables: str, out: str | None = None,
+                        model: str | None = None) -> DataFrame:
+    """Store metrics and calibration per model, then read them back.
+
+    All stored models are read, or only ``model``; one without metrics is an error.
+    """
     target = out or new_run_dir(spark, "evaluation-snapshot")
     scores = read_table(spark, tables, "model_scores")
     metrics = ev.evaluate(scores, GROUP).select(*EVAL_COLUMNS)
     snap.write_by_model(metrics, f"{target}/metrics")
     snap.write_by_model(ev.calibration(scores, GROUP), f"{target}/calibration")
-    stored = spark.read.schema(metrics.schema).parquet(f"{target}/metrics")
+    stored = (spark.read.schema(metrics.schema).parquet(f"{target}/metrics") if model is None
+              else stored_model_metrics(spark, target, model, metrics.schema))
     return stored.select(*EVAL_COLUMNS)
 
 

@@ -28,7 +28,7 @@ from scorewright.operators import projection as pj
 from scorewright.operators import registry as rg
 from scorewright.operators import validation as va
 from scorewright.sources import arff
-from scorewright.workspace import list_dirs, path_exists, stored
+from scorewright.workspace import list_dirs, log_entries, path_exists, stored
 
 GROUP = ["model_name", "model_version", "split"]
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -184,29 +184,21 @@ def registry_stream_publish(spark: SparkSession, source: str, out: str,
     """Publish requests as they arrive; each version is written once, never replaced.
 
     Each micro-batch publishes the first request of every version that no
-    earlier batch published (lineage under ``run=b<batch>``) and records a
-    status for each of its requests. A replayed batch whose lineage is
-    already written publishes nothing again; one whose earlier attempt
-    stopped half way writes under a new run name beside it.
+    earlier batch published, as a run named by the batch, and records a
+    status for each of its requests. A replayed batch that the registry's log
+    already names publishes nothing again; one whose earlier attempt stopped
+    half way is published anew.
     """
     schema = spark.read.option("pathGlobFilter", pattern or "*").parquet(source).schema
     registry = rg.Registry(spark, f"{out}/registry")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        first = f"b{batch_id:012d}"
-        done = _finished(spark, registry.lineage_path, f"run={first}")
-        if done:
-            run_name = done[0][4:]
-        else:
-            taken = any(d.startswith(f"run={first}")
-                        for d in list_dirs(spark, registry.lineage_path))
-            run_name = f"{first}r{uuid.uuid4().hex[:12]}" if taken else first
-            earlier = registry.catalog(before=first)
-            new = rg.first_requests(batch).join(earlier.select(*rg.KEY), rg.KEY, "left_anti")
-            new.select(*rg.LINEAGE_COLUMNS, F.lit(run_name).alias("run")).write.mode(
-                "errorifexists").parquet(f"{registry.lineage_path}/run={run_name}")
-        published = registry.catalog(before=first, including=run_name)
-        write_batch_once(rg.statuses(batch, published), f"{out}/statuses", batch_id)
+        name = f"b{batch_id:012d}"
+        done = log_entries(spark, registry.log).where(F.col("text").startswith(name))
+        if done.isEmpty():
+            new = stored(registry.new_versions(batch), "registry-winners")
+            registry.write_lineage(new, f"{name}-{uuid.uuid4().hex}")
+        write_batch_once(rg.statuses(batch, registry.catalog()), f"{out}/statuses", batch_id)
 
     stream = file_stream(spark, source, schema, pattern, files_per_batch)
     run(stream, out, "statuses", handler=publish)
@@ -220,18 +212,20 @@ def arff_ingest_stream(spark: SparkSession, landing: str, out: str,
                        files_per_batch: int | None = None) -> DataFrame:
     """Parse ARFF files arriving whole in ``landing`` and append their typed rows.
 
-    Each file is read as one text value, cut into numbered lines and parsed
-    like a batch scan; malformed lines go to ``<out>/quarantine``. The file
+    Files are read line by line, a large one in many tasks; the lines are
+    numbered and parsed like a batch scan; malformed lines go to ``<out>/quarantine``. The file
     source records processed files in the checkpoint, so each file is parsed
     once even across restarts.
     """
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.text(landing, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value")
+    files = reader.option("recursiveFileLookup", True).text(landing).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("start"), "value")
 
     def parse(batch: DataFrame, batch_id: int) -> None:
-        parsed = arff.parse(arff.lines_from_text(batch))
+        parsed = arff.parse(arff.numbered_lines(batch))
         write_batch_once(parsed.rows, f"{out}/rows", batch_id)
         write_batch_once(parsed.bad_lines, f"{out}/quarantine", batch_id)
 

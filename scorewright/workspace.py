@@ -10,7 +10,9 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ROOT_NAME = "scorewright"
 
@@ -71,6 +73,51 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def log_length(spark: SparkSession, log: str) -> int:
+    """Number of entries of the log in folder ``log`` (0 if there is none)."""
+    fs, p = _fs(spark, log)
+    return len(fs.listStatus(p)) if fs.exists(p) else 0
+
+
+def append_at(spark: SparkSession, log: str, number: int, text: str) -> bool:
+    """Make ``text`` entry ``number`` of a log; False if another writer was first.
+
+    An entry is a file that is created only if it does not exist, so each number goes
+    to one writer and no entry is ever replaced.
+    """
+    fs, p = _fs(spark, f"{log}/{number:012d}")
+    try:
+        out = fs.create(p, False)
+    except Py4JJavaError:
+        if fs.exists(p):
+            return False
+        raise
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    return True
+
+
+def append(spark: SparkSession, log: str, text: str) -> int:
+    """Add an entry after all entries that the log has by then; returns its number."""
+    number = log_length(spark, log)
+    while not append_at(spark, log, number, text):
+        number += 1
+    return number
+
+
+def log_entries(spark: SparkSession, log: str) -> DataFrame:
+    """(number, text) of every entry. A writer lost before its text was saved left none."""
+    if not path_exists(spark, log):
+        return spark.createDataFrame([], "number long, text string")
+    return spark.read.text(log).select(F.col("_metadata.file_name").cast("long").alias("number"),
+                                       F.col("value").alias("text"))
+
+
+def last_entry(spark: SparkSession, log: str) -> str | None:
+    """The text of the newest entry, or None."""
+    return log_entries(spark, log).agg(F.max_by("text", "number")).first()[0]
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` as a Parquet table in a fresh run folder and read it back.
 

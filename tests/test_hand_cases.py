@@ -245,7 +245,7 @@ def test_promotion_history_hot_time_matches_brute_force(spark):
             ok = r[2] - b[2] >= 0.005 and r[3] - b[3] > 0 and r[4] - b[4] <= 0.005
             want[r[0]] = (b[0], ok)
     got = {r.record_id: (r.baseline_record_id, r.promoted)
-           for r in rc.promotion_history(df, ranges=7).collect()}
+           for r in rc.promotion_history(df, run_length=40).collect()}
     assert got == want
 
 
