@@ -5,8 +5,9 @@ import dataclasses
 import pytest
 
 from scorewright.operators import accounts as acc
+from scorewright.operators import registry as rg
 from scorewright.operators import training as tr
-from scorewright.plans import accounts, ingest, modeling, snapshots
+from scorewright.plans import accounts, ingest, modeling, pipeline, snapshots
 from scorewright.sources.snapshots import SnapshotMissing
 
 
@@ -47,3 +48,18 @@ def test_split_counts_of_trees(spark, sf0001):
     got = modeling.train_boosted_leaves(spark, sf0001, few).collect()
     assert [r.feature_index for r in got] == list(range(len(got)))
     assert 0 < sum(r.importance for r in got) <= 3 * 30
+
+
+def test_one_run_reaches_the_registry(spark, sf0001, scratch):
+    few = {"boosted_depth": dataclasses.replace(tr.DEPTH_LIMITED, n_trees=2)}
+    log = pipeline.end_to_end_job(spark, sf0001, boosted=few, out=scratch).orderBy("step").collect()
+    assert list(dict.fromkeys(r.stage for r in log)) == [
+        "ingest", "validate", "split", "features", "train", "evaluate", "promote", "register"]
+    registry = rg.Registry(spark, f"{scratch}/registry")
+    assert registry.read_data("baseline", "v1.0.0", "metrics").count() == 1
+
+
+def test_a_strict_run_publishes_nothing(spark, sf0001, scratch):
+    log = pipeline.end_to_end_job(spark, sf0001, "credit_default", out=scratch).collect()
+    assert (log[-1].stage, log[-1].status) == ("validate", "failed")
+    assert rg.Registry(spark, f"{scratch}/registry").catalog().isEmpty()
