@@ -35,14 +35,6 @@ def require_columns_report(spark: SparkSession, columns: Sequence[str],
                                  "seq int, role string, column string")
 
 
-def assert_required(columns: Sequence[str],
-                    required: Sequence[tuple[str, str]] | None = None) -> None:
-    """Raise naming every missing required column, the target first."""
-    missing = missing_columns(columns, required)
-    if missing:
-        raise ValueError("missing required columns: " + ", ".join(c for _, _, c in missing))
-
-
 def semantic_rename(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
     """Rename raw columns to semantic names; exact, case-sensitive matches only.
 
