@@ -14,7 +14,6 @@ windows have equal anchors, so only occurrences of one anchor need to be compare
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from itertools import compress
 
