@@ -86,10 +86,12 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 6000, chars: int = 20_
     order = F.xxhash64("doc_id")
     chosen = (labels.where("label is not null").select("doc_id", "label")
               .orderBy(order, "label").limit(sample))
-    # Bounded by ``sample``, so the texts can stay where they are.
+    # Bounded by ``sample``, so the texts can stay where they are. One row for each id, however
+    # often the table repeats it.
     rows = (docs.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, chars)
                         .alias("text")).join(F.broadcast(chosen), "doc_id")
-            .select("label", "text", order.alias("order")).collect())
+            .groupBy("doc_id").agg(F.max(F.struct("label", "text")).alias("most"))
+            .select("most.*", order.alias("order")).collect())
     rows.sort(key=lambda r: (r["order"], r["text"]))
     texts, y = [r["text"].encode() for r in rows], np.array([r["label"] for r in rows])
     if min((np.sum(y[i::2] == k) for i in (0, 1) for k in (0, 1)), default=0) == 0:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from scorewright.workspace import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Finish times are first summed in this many cells for a unit of time.
-CELLS = 8192
+#: Rows that one task puts in order, about; more rows make more ranges.
+ROWS_IN_ORDER = 1 << 20
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float
@@ -50,13 +50,18 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
                     F.least("limit", F.col("weight") * F.col("last")).alias("target")))
 
 
-def with_running(rows: DataFrame, value: str, job: str) -> DataFrame:
+def range_bits(n: int) -> int:
+    """2 to this power is the number of ranges for ``n`` rows: 4,096 at the least."""
+    return max(12, (n // ROWS_IN_ORDER).bit_length())
+
+
+def with_running(rows: DataFrame, value: str, bits: int, job: str) -> DataFrame:
     """Add ``running``: the sum of ``value`` in a source up to and including each row.
 
-    Rows are in order of (lot, doc_id, size), where ``lot`` is a random long. Sums of 4,096
-    ranges of it come first, so that no task holds a whole source, however large.
+    Rows are in order of (lot, doc_id, size), where ``lot`` is a random long. Sums of ranges
+    that share its first ``bits`` bits come first, so that no task holds a whole source.
     """
-    rows = rows.withColumn("part", F.shiftright("lot", 52))
+    rows = rows.withColumn("part", F.shiftright("lot", 64 - bits))
     parts = rows.groupBy(F.col("source").alias("of"), F.col("part").alias("nth")).agg(
         F.sum(value).alias("part_size"))
     before = Window.partitionBy("of").orderBy("nth").rowsBetween(Window.unboundedPreceding, -1)
@@ -70,26 +75,28 @@ def with_running(rows: DataFrame, value: str, job: str) -> DataFrame:
             .drop("part", "nth", "of", "before"))
 
 
-def _cell(finish: Column) -> Column:
-    return F.least(F.floor(finish * CELLS), F.lit(2 * CELLS))
+def _cell(finish: Column, cells: int) -> Column:
+    return F.least(F.floor(finish * cells), F.lit(2 * cells))
 
 
-def _cut(queue: DataFrame, budget: float) -> tuple[int, float, int]:
+def _cut(queue: DataFrame, budget: float, cells: int) -> tuple[int, float, int]:
     """Where in the global order the budget is spent: a cell, and the last (finish, lot) in it.
 
-    Cells of finish time are ranges of the global order. Only the cell in which the budget
-    runs out is looked at row by row.
+    Cells of finish time, ``cells`` for a unit of it, are ranges of the global order. Only the
+    cell in which the budget runs out is looked at row by row.
     """
-    copies = queue.select("size", "lot", F.explode(F.array("first", "second")).alias("finish"))
-    cells = copies.groupBy(_cell(F.col("finish")).alias("cell")).agg(F.sum("size").alias("size"))
+    copies = queue.where("size > 0").select(
+        "size", "lot", F.explode(F.array("first", "second")).alias("finish"))
+    sums = copies.groupBy(_cell(F.col("finish"), cells).alias("cell")).agg(
+        F.sum("size").alias("size"))
     upto = F.sum("size").over(Window.orderBy("cell"))
-    full = (cells.select("cell", "size", upto.alias("upto")).where(F.col("upto") > budget)
+    full = (sums.select("cell", "size", upto.alias("upto")).where(F.col("upto") > budget)
             .orderBy("cell").first())
     if full is None:
-        return 2 * CELLS + 1, 0.0, 0
+        return 2 * cells + 1, 0.0, 0
     spent = full["upto"] - full["size"]
     order = Window.orderBy("finish", "lot").rowsBetween(Window.unboundedPreceding, 0)
-    last = (copies.where(_cell(F.col("finish")) == full["cell"])
+    last = (copies.where(_cell(F.col("finish"), cells) == full["cell"])
             .withColumn("running", F.sum("size").over(order) + F.lit(spent))
             .where(F.col("running") <= budget)
             .agg(F.max(F.struct("finish", "lot")).alias("last")).first()["last"])
@@ -103,7 +110,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     docs: doc_id, source, text. A document's size is its number of words (0 for a null text).
     Returns (doc_id, size, source_size, target, taken, source) for every row; ``taken`` is the
     number of words that the mix takes, repeats counted. Null is a source of its own. The order
-    depends on ``seed`` and doc_id only, so reruns agree.
+    depends on ``seed``, doc_id and text only, so reruns agree.
 
     Where the next document of a source is too long for what is left of its target, shorter
     ones that come later fill the gap. ``most`` may not exceed the two passes there are.
@@ -113,25 +120,29 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     job = "mixing"
     sized = stored(docs.select(
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-        .cast("long").alias("size"), F.xxhash64(F.lit(seed), "doc_id").alias("lot")), job)
+        .cast("long").alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text")
+        .alias("lot")), job)
+    bits = range_bits(sized.count())
     targets = stored(source_targets(sized.groupBy("source").agg(F.sum("size").alias(
         "source_size")), weights, share, most), job)
     budget = targets.agg(F.sum("target")).first()[0] or 0.0
-    queue = stored(_with_source(with_running(sized, "size", job), targets).withColumns({
+    queue = stored(_with_source(with_running(sized, "size", bits, job), targets).withColumns({
         "first": F.try_divide("running", "target"),
         "second": F.try_divide(F.col("running") + F.col("source_size"), F.col("target"))}), job)
-    cell, finish, lot = _cut(queue, budget)
+    cells = 2 << bits
+    cell, finish, lot = _cut(queue, budget, cells)
 
     def inside(at: Column) -> Column:
         here = (at < finish) | ((at == finish) & (F.col("lot") <= lot))
-        return F.coalesce((_cell(at) < cell) | ((_cell(at) == cell) & here), F.lit(False)).cast("int")
+        own = _cell(at, cells)
+        return F.coalesce((own < cell) | ((own == cell) & here), F.lit(False)).cast("int")
 
     chosen = queue.withColumn("times", inside(F.col("first")) + inside(F.col("second")))
     gaps = stored(chosen.groupBy("source").agg(
         (F.first("target") - F.sum(F.col("times") * F.col("size"))).alias("gap")), job)
     fits = (F.col("times") < 2) & (F.col("size") <= F.col("gap"))
     filled = with_running(stored(_with_source(chosen, gaps).drop("running").withColumn(
-        "filler", F.when(fits, F.col("size")).otherwise(0)), job), "filler", job)
+        "filler", F.when(fits, F.col("size")).otherwise(0)), job), "filler", bits, job)
     more = F.when(F.col("running") <= F.col("gap"), F.col("filler")).otherwise(0)
     return filled.select("doc_id", "size", "source_size", "target",
                          (F.col("times") * F.col("size") + more).cast("long").alias("taken"),

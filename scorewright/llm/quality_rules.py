@@ -181,7 +181,8 @@ def judge_documents(docs: DataFrame, labels: DataFrame, sample: int = 50_000,
 
     labels: (doc_id, quality), 1 for good and 0 for bad, nulls ignored. The trees learn from
     ``sample`` labels at most, those with the smallest hash of doc_id, which is also what bounds
-    the broadcast; the statistics cover all documents whole. Without labels of both kinds the fixed rules decide alone.
+    the broadcast; the statistics cover all documents whole. Without labels of both kinds the
+    fixed rules decide alone.
 
     Returns (doc_id, counts..., base_failed, score, kept) for every row. base_failed: fewer than
     50 words, or more than half of them in repeated runs of three. kept: not base_failed, and the
@@ -190,8 +191,10 @@ def judge_documents(docs: DataFrame, labels: DataFrame, sample: int = 50_000,
     counted = stored(statistics(docs), "quality-rules")
     chosen = (labels.where("quality is not null").select("doc_id", "quality")
               .orderBy(F.xxhash64("doc_id"), "quality").limit(sample))
-    known = (counted.join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", *COUNTS)
-             .toPandas().sort_values(["doc_id", "quality", *COUNTS]))
+    # One row for each id, however often the table repeats it.
+    known = (counted.join(F.broadcast(chosen), "doc_id").groupBy("doc_id")
+             .agg(F.max(F.struct("quality", *COUNTS)).alias("most"))
+             .select("doc_id", "most.*").toPandas().sort_values("doc_id"))
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     if known["quality"].nunique() < 2:
         score: Column = F.lit(1.0)

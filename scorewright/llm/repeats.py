@@ -191,15 +191,16 @@ def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
     order = ["anchor", "context", "key", "first"]
     marks = stored(anchors.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         compare_neighbours, "key long, first int, last int, whole boolean, part boolean"), job)
+    # Copies of a row share a key and have equal marks; as a set these don't grow with the copies.
     partly = marks.where("part").groupBy("key").agg(
-        F.collect_list(F.struct("first", "last", "whole")).alias("marks"))
+        F.collect_set(F.struct("first", "last", "whole")).alias("marks"))
     windows = stored(keyed.select("key", "text").join(partly, "key").mapInArrow(
         _by_piece(hash_windows, length), "window long, key long, first int, whole boolean"), job)
     twice = stored(windows.groupBy("window").count().where("count > 1").select("window"), job)
     extended = windows.where("not whole").join(twice, "window").select(
         "key", "first", F.col("first").alias("last"))
     repeats = marks.where("whole").select("key", "first", "last").union(extended)
-    found = repeats.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("marks"))
+    found = repeats.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("marks"))
     return keyed.join(found, "key", "left").select("doc_id", "text", "marks").mapInArrow(
         _by_piece(cut_words, length), f"doc_id {kind}, n_words long, "
         "removed array<struct<start:int,end:int>>, text string")

@@ -78,6 +78,17 @@ def test_few_or_no_labels(spark):
     assert all(0 <= r[0] <= 1 for r in docs.select(quality_score("text", small)).collect())
 
 
+def test_repeated_documents_count_once_in_a_fit(spark):
+    texts = [f"text {i} " * (i % 7 + 1) for i in range(60)]
+    docs = docs_of(spark, texts)
+    labels = docs.select("doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(2)).alias("label"))
+    often = docs.union(docs.where("doc_id < 3").join(spark.range(50).select("id")).drop("id"))
+    assert fit(often, labels) == fit(docs, labels)
+    quality = labels.withColumnRenamed("label", "quality")
+    once = {r.doc_id: r.score for r in judge_documents(docs, quality).collect()}
+    assert {r.doc_id: r.score for r in judge_documents(often, quality).collect()} == once
+
+
 def test_token_counts_equal_the_library_and_are_kept(spark, scratch):
     import sentencepiece
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
