@@ -10,6 +10,7 @@ as menus and forms, are left out beforehand.
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -30,67 +31,103 @@ APART_NAME = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|co
     |notices?|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe
     |toolbar|widget)(?:$|[\s_-])""", re.I | re.X)
 HOME = frozenset(("article", "main"))
+#: Elements that hold the blocks of a text, or the whole page.
+CONTAINER = HOME | frozenset(("html", "body", "center", "div", "section", "td"))
 HEADING = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 
 
 class Lines(HTMLParser):
-    """Collects the lines of a page: text, number of tags, whether a heading, and which
-    article or main element it is in (0: none)."""
+    """Collects the elements of a page, numbered in order of their start tags, and its lines:
+    pieces of text with their element, number of tags, whether a heading, and the element."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool, int]] = []
-        self.open: list[tuple[str, bool, int]] = []
-        self.parts: list[str] = []
-        self.tags = self.homes = 0
-
-    def state(self) -> tuple[str, bool, int]:
-        return self.open[-1] if self.open else ("", False, 0)
+        self.names = [""]
+        self.parents = [0]
+        self.apart = [False]
+        self.links = [False]
+        self.lines: list[tuple[list[tuple[int, str]], int, bool, int]] = []
+        self.open = [0]
+        self.parts: list[tuple[int, str]] = []
+        self.tags = 0
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text:
-            heading = any(tag in HEADING for tag, _, _ in self.open)
-            self.lines.append((text, self.tags, heading, self.state()[2]))
-            self.tags = 0
-        self.parts = []
+        if self.parts:
+            heading = any(self.names[e] in HEADING for e in self.open)
+            self.lines.append((self.parts, self.tags, heading, self.open[-1]))
+            self.parts, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK:
             self.end_line()
-            if self.state()[0] == "p":
+            if self.names[self.open[-1]] == "p":
                 self.open.pop()
         self.tags += 1
         if tag == "br":
-            self.parts.append(" ")
+            self.parts.append((self.open[-1], " "))
         if tag in VOID:
             return
-        _, apart, home = self.state()
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        apart = apart or tag in APART or (tag not in ("html", "body") and tag not in HOME
-                                          and bool(APART_NAME.search(names)))
-        if tag in HOME and not home:
-            self.homes += 1
-            home = self.homes
-        self.open.append((tag, apart, home))
+        parent = self.open[-1]
+        self.open.append(len(self.names))
+        self.names.append(tag)
+        self.parents.append(parent)
+        self.links.append(self.links[parent] or tag == "a" and all(k != "name" for k, _ in attrs))
+        self.apart.append(tag in APART or (tag not in ("html", "body") and tag not in HOME
+                                           and bool(APART_NAME.search(names))))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK:
             self.end_line()
         self.tags += 1
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
+        for i in range(len(self.open) - 1, 0, -1):
+            if self.names[self.open[i]] == tag:
                 del self.open[i:]
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self.state()[1]:
-            self.parts.append(data)
+        self.parts.append((self.open[-1], data))
+
+    def left_out(self) -> list[bool]:
+        """Which elements are left out, with all they hold."""
+        out = self.apart[:1]
+        for parent, apart in zip(self.parents[1:], self.apart[1:]):
+            out.append(apart or out[parent])
+        return out
+
+
+@dataclass
+class Line:
+    """A line of text, with the tags since the line before it."""
+
+    text: str
+    tags: int
+    heading: bool
+    element: int
+    #: All of its text is in links.
+    linked: bool
+
+
+def text_lines(page: Lines) -> list[Line]:
+    """The lines with text outside the elements that are left out."""
+    out, lines, tags = page.left_out(), [], 0
+    for parts, more, heading, element in page.lines:
+        tags += more
+        kept = [(e, part) for e, part in parts if not out[e]]
+        if text := " ".join("".join(part for _, part in kept).split()):
+            linked = all(page.links[e] for e, part in kept if not part.isspace())
+            lines.append(Line(text, tags, heading, element, linked))
+            tags = 0
+    return lines
 
 
 def content_lines(lengths: np.ndarray, tags: np.ndarray, sigma: float = 1.0) -> np.ndarray:
-    """Which lines belong to the cluster of high text-to-tag ratios after smoothing."""
-    ratios = lengths / np.maximum(tags, 1)
+    """Which lines belong to the cluster of high text-to-tag ratios after smoothing.
+
+    The ratios count by their logarithms, so that a very long paragraph doesn't set the others
+    apart from it.
+    """
+    ratios = np.log1p(lengths / np.maximum(tags, 1))
     reach = np.arange(-3, 4)
     bell = np.exp(-reach ** 2 / (2 * sigma ** 2))
     smooth = np.convolve(ratios, bell, "full")[3:-3] / np.convolve(
@@ -104,30 +141,55 @@ def content_lines(lengths: np.ndarray, tags: np.ndarray, sigma: float = 1.0) ->
     return smooth >= min(cut, smooth.max())
 
 
+def region(page: Lines, lines: list[Line], high: np.ndarray) -> np.ndarray:
+    """Which lines are in the smallest container that holds all high ones and another line.
+
+    Where that is the whole page, lines of links before and after the high ones are not. Headings
+    right before the region belong to it.
+    """
+    at = np.array([line.element for line in lines])
+    last, held = list(range(len(page.names))), np.bincount(at, minlength=len(page.names)).tolist()
+    for e in range(len(last) - 1, 0, -1):
+        last[page.parents[e]] = max(last[page.parents[e]], last[e])
+        held[page.parents[e]] += held[e]
+    box, end = int(at[high].min()), int(at[high].max())
+    while box and (last[box] < end or held[box] == 1 or page.names[box] not in CONTAINER):
+        box = page.parents[box]
+    inside = (at >= box) & (at <= last[box])
+    places = np.flatnonzero(high)
+    if page.names[box] in ("", "html", "body"):
+        inside &= ~np.array([line.linked for line in lines])
+        inside[places[0]:places[-1] + 1] = True
+    first = int(np.flatnonzero(inside)[0])
+    while first and lines[first - 1].heading:
+        first -= 1
+        inside[first] = True
+    return inside
+
+
 def main_text(html: str | None) -> str:
     """The page's main text: its blocks in order, an empty line between them.
 
-    A content region is extended to the whole article or main element around it, short lines
-    included. On a page without one it runs from the first to the last line of the high cluster,
-    and takes in headings right before it. A page without text gives an empty string.
+    Where article and main elements hold most of the text in the high cluster, they are the
+    content, all of them and with their short lines. On other pages the container around the
+    high cluster is content as well. A page without text gives an empty string.
     """
-    parser = Lines()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_line()
-    lines = parser.lines
+    page = Lines()
+    page.feed(html or "")
+    page.close()
+    page.end_line()
+    lines = text_lines(page)
     if not lines:
         return ""
-    chosen = content_lines(*(np.array([f(x) for x in lines], float)
-                             for f in (lambda x: len(x[0]), lambda x: x[1])))
-    homes = {line[3] for line, high in zip(lines, chosen) if high and line[3]}
-    if homes:
-        return "\n\n".join(line[0] for line in lines if line[3] in homes)
-    places = np.flatnonzero(chosen)
-    first = int(places[0])
-    while first and lines[first - 1][2]:
-        first -= 1
-    return "\n\n".join(line[0] for line in lines[first:int(places[-1]) + 1])
+    lengths = np.array([len(line.text) for line in lines], float)
+    high = content_lines(lengths, np.array([line.tags for line in lines], float))
+    homes = [False]
+    for parent, tag in zip(page.parents[1:], page.names[1:]):
+        homes.append(homes[parent] or tag in HOME)
+    chosen = np.array([homes[line.element] for line in lines])
+    if lengths[high & chosen].sum() <= lengths[high & ~chosen].sum():
+        chosen |= region(page, lines, high)
+    return "\n\n".join(line.text for line, kept in zip(lines, chosen) if kept)
 
 
 def extract_text(html: str | Column) -> Column:

@@ -147,6 +147,19 @@ def test_main_text():
     assert [main_text(x) for x in (None, "", "<p>", "a < b", "<b>x")] == ["", "", "", "a < b", "x"]
 
 
+def test_main_text_keeps_all_blocks_of_its_container():
+    texts = [f"{i} " + "word " * (600 if i == 10 else 60) for i in range(21)] + ["The end."]
+    blocks = "".join(f"<p>{t}</p>" for t in texts)
+    whole = "\n\n".join(t.strip() for t in texts)
+    menu = "<div><a href='/'>Home</a></div><div><a href='/b'>More</a></div>"
+    for page in (blocks, f"{menu}<div>{blocks}</div>{menu}", f"<body>{menu}{blocks}{menu}</body>"):
+        assert main_text(page) == whole
+    articles = f"<article><p>Short.</p></article>{menu}<article>{blocks}</article>"
+    assert main_text(articles) == "Short.\n\n" + whole
+    teaser = f"<div>{blocks}</div><article><p>{'Teaser ' * 20}</p></article>"
+    assert main_text(teaser).startswith(whole)
+
+
 def test_urls(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("b.org", "/x/", "block"),
                                    ("c.com", "/", "block")], "host string, path string, verdict string")
