@@ -3,8 +3,8 @@
 The standard library's parser reports tags and text as it reads. Text between block tags
 makes a line; its text-to-tag ratio is high in articles and low in link lists. The ratios
 are smoothed with a Gaussian, and a threshold splits the lines into two clusters. The lines
-of the high one mark the content regions. Elements that never hold an article's text, such
-as menus and forms, are left out beforehand.
+of the high one mark the content regions. Elements without an article's text, such as menus
+and small forms, are left out beforehand.
 """
 
 from __future__ import annotations
@@ -23,14 +23,19 @@ BLOCK = frozenset("""address article aside blockquote body caption center dd det
     dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu
     nav ol option p pre search section summary table tbody td tfoot th thead tr ul""".split())
 #: Elements without article text.
-APART = frozenset("""aside button canvas datalist dialog embed footer form head header iframe input
+APART = frozenset("""aside button canvas datalist dialog embed footer head header iframe input
     menu nav noscript object option script search select style svg template textarea title""".split())
 #: Names in a class, id or role that say the same.
 APART_NAME = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary
     |contentinfo|cookies?|disqus|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter
     |notices?|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe
     |toolbar|widget)(?:$|[\s_-])""", re.I | re.X)
+#: Those of them whose parts are often articles of their own.
+REPLY_NAME = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|comments?|disqus|promo\w*|related|sponsor\w*)"
+                        r"(?:$|[\s_-])", re.I)
 HOME = frozenset(("article", "main"))
+#: Elements that can be in a page's head. Any other one ends it, as its end tag may be missing.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 #: Elements that hold the blocks of a text, or the whole page.
 CONTAINER = HOME | frozenset(("html", "body", "center", "div", "section", "td"))
 HEADING = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
@@ -45,6 +50,8 @@ class Lines(HTMLParser):
         self.names = [""]
         self.parents = [0]
         self.apart = [False]
+        self.named = [False]
+        self.replies = [False]
         self.links = [False]
         self.lines: list[tuple[list[tuple[int, str]], int, bool, int]] = []
         self.open = [0]
@@ -57,7 +64,17 @@ class Lines(HTMLParser):
             self.lines.append((self.parts, self.tags, heading, self.open[-1]))
             self.parts, self.tags = [], 0
 
+    def end_head(self, whole: bool = False) -> None:
+        """Close the head if it is the innermost element, or wherever it is open."""
+        for i in range(len(self.open) - 1, 0, -1):
+            if self.names[self.open[i]] == "head":
+                del self.open[i:]
+            if not whole:
+                break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head(tag == "body")
         if tag in BLOCK:
             self.end_line()
             if self.names[self.open[-1]] == "p":
@@ -73,8 +90,10 @@ class Lines(HTMLParser):
         self.names.append(tag)
         self.parents.append(parent)
         self.links.append(self.links[parent] or tag == "a" and all(k != "name" for k, _ in attrs))
-        self.apart.append(tag in APART or (tag not in ("html", "body") and tag not in HOME
-                                           and bool(APART_NAME.search(names))))
+        self.apart.append(tag in APART)
+        named = tag not in ("html", "body") and tag not in HOME and bool(APART_NAME.search(names))
+        self.named.append(named or tag == "form")
+        self.replies.append(named and bool(REPLY_NAME.search(names)))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK:
@@ -86,13 +105,37 @@ class Lines(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self.end_head()
         self.parts.append((self.open[-1], data))
 
     def left_out(self) -> list[bool]:
-        """Which elements are left out, with all they hold."""
+        """Which elements are left out, with all they hold.
+
+        A form, or an element with a name of boilerplate, may be the layout around the content. It
+        stays where it holds a main element, an article or most of the page's text. Comments and
+        the like can be made of articles, so they need most of the text and every article.
+        """
         out = self.apart[:1]
         for parent, apart in zip(self.parents[1:], self.apart[1:]):
             out.append(apart or out[parent])
+        if not any(self.named):
+            return out
+        size, mains, homes = ([0] * len(out) for _ in range(3))
+        for parts, *_ in self.lines:
+            for e, part in parts:
+                size[e] += 0 if out[e] else len(part.strip())
+        for e in range(len(out) - 1, 0, -1):
+            if not out[e]:
+                mains[e] += self.names[e] == "main"
+                homes[e] += self.names[e] in HOME
+            for sums in (size, mains, homes):
+                sums[self.parents[e]] += sums[e]
+        for e in range(1, len(out)):
+            most = 2 * size[e] > size[0]
+            layout = mains[e] or (most and homes[e] == homes[0] if self.replies[e]
+                                  else most or homes[e])
+            out[e] = out[e] or out[self.parents[e]] or self.named[e] and not layout
         return out
 
 

@@ -160,6 +160,17 @@ def test_main_text_keeps_all_blocks_of_its_container():
     assert main_text(teaser).startswith(whole)
 
 
+def test_main_text_inside_layout_elements():
+    text = "Some words of a real paragraph, long enough. " * 3
+    for start in ('<div class="site has-sidebar">', '<div class="header-fixed"><div id="no-sidebar">',
+                  "<form action='/'>", "<head><title>T</title><body>", "<head><title>T</title>"):
+        for block in (f"<article><p>{text}</p></article>", f"<p>{text}</p>"):
+            assert main_text(start + block) == text.strip()
+    comments = f'<div id="comments"><article><p>{text * 5}</p></article></div>'
+    assert main_text(f"<article><p>{text}</p></article>{comments}") == text.strip()
+    assert main_text("<head><title>T</title>Words") == "Words"
+
+
 def test_urls(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("b.org", "/x/", "block"),
                                    ("c.com", "/", "block")], "host string, path string, verdict string")
