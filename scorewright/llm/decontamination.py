@@ -1,13 +1,9 @@
 """Find benchmark items inside documents, also where some words were changed.
 
-Every window of a document with as many words as an item is a possible copy of it. The CGK
-embedding (Chakraborty, Goldenberg and Koucky, STOC 2016) walks through a window at random,
-repeating some words, so that windows at a small edit distance agree in most places of the
-walk. Hashes of a few sampled places then find the items that a window may be a copy of, with
-enough samples for a stated recall, and the word edit distance of each such pair is computed.
-
-Windows that share too few runs of three words with any item of their length can't be within
-the allowed distance, and are not embedded: each edit breaks three such runs at most.
+A copy of an item is a passage within some word edit distance of it. Each edit breaks three of
+the item's runs of three words at most, so a copy keeps a known number of them close together.
+Wherever a text has that many, the item is compared with the text around them, with free ends:
+this finds every copy, also where words were left out or put in.
 """
 
 from __future__ import annotations
@@ -23,18 +19,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.llm.words import pieces, range_hashes, scatter, split_words
+from scorewright.llm.words import pieces, range_hashes, split_words
 
 GRAM = 3
+#: Pairs of a run of words and an item that are held at once, unless a single text has more.
+MOST_PAIRS = 2_000_000
 #: Bytes as they are compared: a-z for A-Z, and a space for ASCII signs.
 FOLDED = np.array([ord(chr(b).lower()) if b > 127 or chr(b).isalnum() else 0x20
                    for b in range(128)] + list(range(128, 256)), np.uint8)
 
 
-def edit_distance(a: Sequence[int], b: Sequence[int]) -> int:
-    """Word edit distance, with the columns of the table held in the bits of integers (Myers)."""
-    if not a:
-        return len(b)
+def distances(a: Sequence[int], b: Sequence[int], free: bool = False) -> Iterator[int]:
+    """The word edit distance of ``a`` to each beginning of ``b`` that has a word, or if ``free``,
+    to the closest passage that ends there. The columns of the table are held in the bits of
+    integers (Myers)."""
     where: dict[int, int] = defaultdict(int)
     for i, word in enumerate(a):
         where[word] |= 1 << i
@@ -45,29 +43,41 @@ def edit_distance(a: Sequence[int], b: Sequence[int]) -> int:
         diagonal = (((match & up) + up) ^ up) | match | down
         more, less = down | (~(diagonal | up) & full), up & diagonal
         distance += bool(more & top) - bool(less & top)
-        more, less = ((more << 1) | 1) & full, (less << 1) & full
+        more, less = ((more << 1) | (not free)) & full, (less << 1) & full
         up, down = less | (~(diagonal | more) & full), more & diagonal
-    return distance
+        yield distance
+
+
+def edit_distance(a: Sequence[int], b: Sequence[int]) -> int:
+    """Word edit distance."""
+    return [len(a), *distances(a, b)][-1] if a else len(b)
+
+
+def closest(item: list[int], text: list[int]) -> tuple[int, int, int]:
+    """Start, end and edits of the passage of a text that is closest to an item."""
+    def best(found: Iterator[int]) -> tuple[int, int]:
+        edits, end = len(item), 0
+        for at, distance in enumerate(found, 1):
+            if distance < edits or distance == edits and at == end + 1:
+                edits, end = distance, at
+        return edits, end
+
+    edits, end = best(distances(item, text, free=True))
+    return end - best(distances(item[::-1], text[:end][::-1]))[1], end, edits
 
 
 @dataclass
 class ItemIndex:
-    """Benchmark items, ready to be looked up by windows of documents.
+    """Benchmark items, ready to be looked up in documents.
 
-    edits: share of an item's words that may differ. recall: the share of windows at that
-    distance that the samples find. least: items with fewer words would turn up by chance, and
-    are not looked for.
+    edits: share of an item's words that may differ. least: items with fewer words would turn up
+    by chance, and are not looked for.
     """
 
     ids: list
     texts: list[str | None]
     edits: float = 0.2
-    recall: float = 0.99
     least: int = 8
-    sampled: int = 3
-    #: The share of places in which two walks agree at the allowed distance, at the least.
-    agree: float = 0.35
-    walks: int = 6
     words: list[np.ndarray] = field(init=False)
 
     def __post_init__(self) -> None:
@@ -76,21 +86,23 @@ class ItemIndex:
         self.words = [hashes[a:b] for a, b in zip(found.bounds[:-1], found.bounds[1:])]
 
     @cached_property
-    def by_length(self) -> dict[int, list[int]]:
-        out: dict[int, list[int]] = defaultdict(list)
-        for i, words in enumerate(self.words):
-            if len(words) >= self.least:
-                out[len(words)].append(i)
-        return out
+    def lengths(self) -> np.ndarray:
+        return np.array([len(words) for words in self.words], np.int64)
 
     @cached_property
     def grams(self) -> tuple[np.ndarray, np.ndarray]:
-        """All runs of three words with the length of their item, in order of the run's hash."""
-        pairs = {(int(g), n) for n, items in self.by_length.items() for i in items
-                 for g in range_hashes(self.words[i], np.arange(n - GRAM + 1), GRAM)}
-        ordered = sorted(pairs)
-        return (np.array([g for g, _ in ordered], np.uint64),
-                np.array([n for _, n in ordered], np.int64))
+        """All runs of three words with their item, in order of the run's hash."""
+        words = np.concatenate([np.zeros(0, np.uint64), *self.words])
+        item = np.repeat(np.arange(len(self.words)), self.lengths)
+        first = np.arange(max(0, len(words) - GRAM + 1))
+        first = first[(item[first] == item[first + GRAM - 1])
+                      & (self.lengths[item[first]] >= self.least)]
+        grams, item = range_hashes(words, first, GRAM), item[first]
+        order = np.lexsort((item, grams))
+        grams, item = grams[order], item[order]
+        new = np.ones(len(grams), bool)
+        new[1:] = (grams[1:] != grams[:-1]) | (item[1:] != item[:-1])
+        return grams[new], item[new]
 
     @cached_property
     def seen(self) -> np.ndarray:
@@ -99,96 +111,54 @@ class ItemIndex:
         table[self.grams[0] & np.uint64((1 << 20) - 1)] = True
         return table
 
-    def samples(self, length: int) -> list[list[np.ndarray]]:
-        """For each walk, the sets of places to hash together."""
-        rng = np.random.default_rng(length)
-        need = math.ceil(math.log(1 - self.recall) / math.log(1 - self.agree ** self.sampled))
-        return [[np.sort(rng.choice(2 * length, self.sampled, replace=False))
-                 for _ in range(math.ceil(need / self.walks))] for _ in range(self.walks)]
-
-    def keys(self, windows: np.ndarray) -> Iterator[np.ndarray]:
-        """A hash of each row of words for every sample of every walk."""
-        samples = self.samples(windows.shape[1])
-        for places, sets in zip(embed(windows, len(samples)), samples):
-            for chosen in sets:
-                yield range_hashes(places[:, chosen].ravel(),
-                                   np.arange(len(places)) * self.sampled, self.sampled)
 
-    @cached_property
-    def tables(self) -> dict[int, list[dict[int, list[int]]]]:
-        """For each length, and each sample, the items by their hash."""
-        out = {}
-        for n, items in self.by_length.items():
-            out[n] = []
-            for keys in self.keys(np.stack([self.words[i] for i in items])):
-                table: dict[int, list[int]] = defaultdict(list)
-                for key, item in zip(keys.tolist(), items):
-                    table[key].append(item)
-                out[n].append(dict(table))
-        return out
-
-
-def embed(windows: np.ndarray, walks: int) -> np.ndarray:
-    """Some CGK walks of each row, by walk, row and place.
-
-    At every step the word at hand is written down, and a random bit that depends on the walk,
-    the step and the word tells whether to go on to the next word. A walk has twice as many
-    places as the row has words; where the words run out, it stays at the end.
+def _likely_passages(index: ItemIndex, places: np.ndarray, items: np.ndarray, bounds: np.ndarray
+                     ) -> Iterator[tuple[int, int, int]]:
+    """(item, first, last) of the passages that share enough runs of words with an item.
+
+    places, items: where the runs of each item are, in order of place.
     """
-    rows, length = windows.shape
-    padded = np.column_stack([windows, np.zeros(rows, np.uint64)])
-    every, at = np.arange(rows), np.zeros((walks, rows), np.int64)
-    turns = scatter(np.arange(1, 2 * length * walks + 1, dtype=np.uint64)).reshape(-1, walks, 1)
-    out = np.empty((walks, rows, 2 * length), np.uint64)
-    for step, turn in enumerate(turns):
-        out[:, :, step] = word = padded[every, at]
-        at = np.minimum(at + (scatter(word ^ turn) & np.uint64(1)).astype(np.int64), length)
-    return out
-
-
-def _likely_starts(index: ItemIndex, hashes: np.ndarray, bounds: np.ndarray
-                   ) -> Iterator[tuple[int, np.ndarray]]:
-    """For each length of items, the windows that share enough runs of three words with some."""
-    grams = range_hashes(hashes, np.arange(max(0, len(hashes) - GRAM + 1)), GRAM)
-    places = np.flatnonzero(index.seen[grams & np.uint64((1 << 20) - 1)])
-    known, lengths = index.grams
-    low = np.searchsorted(known, grams[places])
-    count = np.searchsorted(known, grams[places], "right") - low
-    row = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-    places, lengths = np.repeat(places, count), lengths[row]
-    for n in np.unique(lengths).tolist():
-        at = places[lengths == n]
-        need = n - GRAM + 1 - GRAM * int(index.edits * n)
-        if len(at) < need:
-            continue
-        first, last = at[:len(at) - need + 1], at[need - 1:]
-        near = last - first <= n - GRAM
-        starts = [np.arange(max(0, b - (n - GRAM)), a + 1) for a, b in zip(first[near], last[near])]
-        if starts:
-            starts = np.unique(np.concatenate(starts))
-            text = np.searchsorted(bounds, starts, "right") - 1
-            yield n, starts[starts + n <= bounds[np.minimum(text + 1, len(bounds) - 1)]]
+    order = np.argsort(items, kind="stable")
+    places, items = places[order], items[order]
+    text = np.searchsorted(bounds, places, "right") - 1
+    length = index.lengths[items]
+    edits = (index.edits * length).astype(np.int64)
+    to = np.arange(len(items)) + np.maximum(length - GRAM + 1 - GRAM * edits, 1) - 1
+    reach, end = length + edits, np.minimum(to, len(items) - 1)
+    near = np.flatnonzero((to == end) & (items[end] == items) & (text[end] == text)
+                          & (places[end] - places <= reach - GRAM))
+    items, text, reach = items[near], text[near], reach[near]
+    first = np.maximum(places[end[near]] + GRAM - reach, bounds[text])
+    last = np.minimum(places[near] + reach, bounds[text + 1])
+    new = np.ones(len(near) + 1, bool)
+    new[1:-1] = (items[1:] != items[:-1]) | (first[1:] >= last[:-1])
+    at = np.flatnonzero(new)
+    yield from zip(items[at[:-1]].tolist(), first[at[:-1]].tolist(), last[at[1:] - 1].tolist())
 
 
 def find_items(texts: pa.Array, index: ItemIndex) -> list[list[dict]]:
-    """For each text, the items it holds and where: the window with the fewest edits of each."""
+    """For each text, the items it holds and where: the passage with the fewest edits of each."""
     found: list[dict[int, dict]] = [{} for _ in range(len(texts))]
-    if not index.by_length:
-        return [[] for _ in found]
     words = split_words(texts, FOLDED)
-    hashes = words.hashes()
-    for n, starts in _likely_starts(index, hashes, words.bounds):
-        windows = hashes[starts[:, None] + np.arange(n)]
-        pairs = {(row, item) for keys, table in zip(index.keys(windows), index.tables[n])
-                 for row, key in enumerate(keys.tolist()) for item in table.get(key, ())}
-        for row, item in sorted(pairs):
-            edits = edit_distance(index.words[item].tolist(), windows[row].tolist())
-            if edits <= int(index.edits * n):
-                text = int(np.searchsorted(words.bounds, starts[row], "right")) - 1
-                start = int(starts[row] - words.bounds[text])
-                if item not in found[text] or edits < found[text][item]["edits"]:
-                    found[text][item] = {"item_id": index.ids[item], "start": start,
-                                         "end": start + n, "edits": edits}
+    hashes, bounds = words.hashes(), words.bounds
+    grams = range_hashes(hashes, np.arange(max(0, len(hashes) - GRAM + 1)), GRAM)
+    places = np.flatnonzero(index.seen[grams & np.uint64((1 << 20) - 1)])
+    places = places[places + GRAM <= bounds[np.searchsorted(bounds, places, "right")]]
+    known, items = index.grams
+    low = np.searchsorted(known, grams[places])
+    count = np.searchsorted(known, grams[places], "right") - low
+    if count.sum() > MOST_PAIRS and len(texts) > 1:
+        half = len(texts) // 2
+        return find_items(texts[:half], index) + find_items(texts[half:], index)
+    row = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+    for item, first, last in _likely_passages(index, np.repeat(places, count), items[row], bounds):
+        start, end, edits = closest(index.words[item].tolist(), hashes[first:last].tolist())
+        if edits <= int(index.edits * index.lengths[item]):
+            text = int(np.searchsorted(bounds, first, "right")) - 1
+            if item not in found[text] or edits < found[text][item]["edits"]:
+                begin = first - int(bounds[text])
+                found[text][item] = {"item_id": index.ids[item], "start": begin + start,
+                                     "end": begin + end, "edits": edits}
     return [[f for _, f in sorted(of.items())] for of in found]
 
 
@@ -212,8 +182,7 @@ def item_blocks(benchmark: DataFrame, size: int = 20_000) -> Iterator[ItemIndex]
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, start, end, edits) for each document and each item it holds.
 
-    An item is held where as many words in a row as it has are within an edit distance of a fifth
-    of them. start and end count words of the text, where ASCII signs separate words like spaces.
+    An item is held where some passage is within a word edit distance of a fifth of its words. start and end count words of the text, where ASCII signs separate words like spaces.
     Repeated rows of documents or items give repeated results.
     """
     kinds = [t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"),

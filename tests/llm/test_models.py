@@ -134,6 +134,25 @@ def test_changed_items_are_found(spark):
     assert find_leaks(docs, bench.limit(0)).count() == 0 and find_leaks(docs.limit(0), bench).count() == 0
 
 
+def test_items_with_words_left_out_or_put_in_are_found(spark):
+    rng = random.Random(5)
+    text = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    items, rows = [text(n) for n in (8, 10, 20, 40) for _ in range(10)], []
+    for i in range(240):
+        item = list(items[i % 40])
+        for _ in range(len(item) // 5):
+            at = rng.randrange(len(item))
+            item[at:at + 1] = [[], [item[at], "new"], ["new"]][i // 40 % 3]
+        rows.append(" ".join(item if i < 120 else text(30) + item + text(30)))
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)],
+                                  "item_id long, text string")
+    found = find_leaks(docs_of(spark, rows), bench).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i % 40) for i in range(240)]
+    assert all(r.edits <= len(items[r.item_id]) // 5 for r in found)
+    exact = find_leaks(docs_of(spark, [" ".join(["a", *items[9], "b"])]), bench).collect()
+    assert [tuple(r) for r in exact] == [(0, 9, 1, 9, 0)]
+
+
 def test_main_text():
     page = """<html><head><title>T</title><style>p{}</style></head><body><header>Top</header>
       <nav><ul><li><a>Menu</a></li></ul></nav><div class="cookie-notice">Accept</div>
