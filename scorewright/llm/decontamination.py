@@ -3,7 +3,8 @@
 A copy of an item is a passage within some word edit distance of it. Each edit breaks three of
 the item's runs of three words at most, so a copy keeps a known number of them close together.
 Wherever a text has that many, the item is compared with the text around them, with free ends:
-this finds every copy, also where words were left out or put in.
+this finds every copy, also where words were left out or put in. Items of a few words would turn
+up by chance that way, and are only found word for word.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.llm.words import pieces, range_hashes, split_words
+from scorewright.llm.words import pieces, range_hashes, split_words, word_hashes
 
 GRAM = 3
 #: Pairs of a run of words and an item that are held at once, unless a single text has more.
@@ -27,6 +28,35 @@ MOST_PAIRS = 2_000_000
 #: Bytes as they are compared: a-z for A-Z, and a space for ASCII signs.
 FOLDED = np.array([ord(chr(b).lower()) if b > 127 or chr(b).isalnum() else 0x20
                    for b in range(128)] + list(range(128, 256)), np.uint8)
+#: Thai and Lao, Burmese, Khmer, kana, Han and full-width characters: scripts without spaces.
+UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3000, 0x31FF),
+            (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF00, 0xFFEF),
+            (0x20000, 0x323AF))
+#: The first two bytes of such characters in UTF-8, as one number.
+LEADS = np.unique([int.from_bytes(chr(c).encode()[:2]) for a, b in UNSPACED
+                   for c in range(a, b + 1, 64)])
+#: Their signs, which separate words as ASCII signs do.
+SIGNS = np.array([int.from_bytes(c.encode()) for c in
+                  "\u3000、。〈〉《》「」『』【】〔〕〜・！＂（），－．／：；？［］｛｝～｡｢｣､･"])
+
+
+def item_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, and the bounds of each text in them. In scripts without spaces every
+    character is a word."""
+    words = split_words(texts, FOLDED)
+    data, first, last = words.data, words.first, words.last
+    lead = np.flatnonzero(data >= 0xE0)
+    lead = lead[np.isin(data[lead].astype(np.int64) << 8 | data[lead + 1], LEADS)]
+    if not len(lead):
+        return words.hashes(), words.bounds
+    end = lead + 3 + (data[lead] >= 0xF0)
+    first, last = (np.unique(np.concatenate([first, lead, np.setdiff1d(end, last)])),
+                   np.unique(np.concatenate([last, end, np.setdiff1d(lead, first)])))
+    three = np.flatnonzero(last - first == 3)
+    code = data[first[three][:, None] + np.arange(3)].astype(np.int64) @ [1 << 16, 1 << 8, 1]
+    signs = three[np.isin(code, SIGNS)]
+    first, last = np.delete(first, signs), np.delete(last, signs)
+    return word_hashes(data, first, last), np.searchsorted(first, words.offsets)
 
 
 def distances(a: Sequence[int], b: Sequence[int], free: bool = False) -> Iterator[int]:
@@ -70,8 +100,8 @@ def closest(item: list[int], text: list[int]) -> tuple[int, int, int]:
 class ItemIndex:
     """Benchmark items, ready to be looked up in documents.
 
-    edits: share of an item's words that may differ. least: items with fewer words would turn up
-    by chance, and are not looked for.
+    edits: share of an item's words that may differ. least: items with fewer words are only found
+    word for word.
     """
 
     ids: list
@@ -81,9 +111,8 @@ class ItemIndex:
     words: list[np.ndarray] = field(init=False)
 
     def __post_init__(self) -> None:
-        found = split_words(pa.array(self.texts, pa.large_string()), FOLDED)
-        hashes = found.hashes()
-        self.words = [hashes[a:b] for a, b in zip(found.bounds[:-1], found.bounds[1:])]
+        hashes, bounds = item_words(pa.array(self.texts, pa.large_string()))
+        self.words = [hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
 
     @cached_property
     def lengths(self) -> np.ndarray:
@@ -104,6 +133,19 @@ class ItemIndex:
         new[1:] = (grams[1:] != grams[:-1]) | (item[1:] != item[:-1])
         return grams[new], item[new]
 
+    @cached_property
+    def short(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """For each length under ``least``, the hashes of whole items in order, and the items."""
+        out = {}
+        for n in range(1, self.least):
+            items = np.flatnonzero(self.lengths == n)
+            if len(items):
+                hashes = range_hashes(np.concatenate([self.words[i] for i in items]),
+                                      np.arange(len(items)) * n, n)
+                order = np.argsort(hashes, kind="stable")
+                out[n] = hashes[order], items[order]
+        return out
+
     @cached_property
     def seen(self) -> np.ndarray:
         """A table by the last 20 bits of a hash, to pass over most runs of words at once."""
@@ -136,11 +178,27 @@ def _likely_passages(index: ItemIndex, places: np.ndarray, items: np.ndarray, bo
     yield from zip(items[at[:-1]].tolist(), first[at[:-1]].tolist(), last[at[1:] - 1].tolist())
 
 
+def _short_items(index: ItemIndex, hashes: np.ndarray, bounds: np.ndarray
+                 ) -> Iterator[tuple[int, int, int]]:
+    """(text, item, start) of the first place of each short item in each text."""
+    for n, (known, items) in index.short.items():
+        runs = range_hashes(hashes, np.arange(max(0, len(hashes) - n + 1)), n)
+        at = np.minimum(np.searchsorted(known, runs), len(known) - 1)
+        places = np.flatnonzero(known[at] == runs)
+        text = np.searchsorted(bounds, places, "right") - 1
+        whole = places + n <= bounds[text + 1]
+        places, text = places[whole], text[whole]
+        _, once = np.unique(np.column_stack([text, at[places]]), axis=0, return_index=True)
+        for place, of in zip(places[once].tolist(), text[once].tolist()):
+            same = slice(at[place], np.searchsorted(known, runs[place], "right"))
+            for item in items[same].tolist():
+                yield of, item, place - int(bounds[of])
+
+
 def find_items(texts: pa.Array, index: ItemIndex) -> list[list[dict]]:
     """For each text, the items it holds and where: the passage with the fewest edits of each."""
     found: list[dict[int, dict]] = [{} for _ in range(len(texts))]
-    words = split_words(texts, FOLDED)
-    hashes, bounds = words.hashes(), words.bounds
+    hashes, bounds = item_words(texts)
     grams = range_hashes(hashes, np.arange(max(0, len(hashes) - GRAM + 1)), GRAM)
     places = np.flatnonzero(index.seen[grams & np.uint64((1 << 20) - 1)])
     places = places[places + GRAM <= bounds[np.searchsorted(bounds, places, "right")]]
@@ -159,6 +217,9 @@ def find_items(texts: pa.Array, index: ItemIndex) -> list[list[dict]]:
                 begin = first - int(bounds[text])
                 found[text][item] = {"item_id": index.ids[item], "start": begin + start,
                                      "end": begin + end, "edits": edits}
+    for text, item, start in _short_items(index, hashes, bounds):
+        found[text][item] = {"item_id": index.ids[item], "start": start,
+                             "end": start + len(index.words[item]), "edits": 0}
     return [[f for _, f in sorted(of.items())] for of in found]
 
 
@@ -170,7 +231,7 @@ def _find_all(texts: pa.Array, index: ItemIndex) -> list[list[dict]]:
 def item_blocks(benchmark: DataFrame, size: int = 20_000) -> Iterator[ItemIndex]:
     """Indexes of about ``size`` items each, so that none grows with the benchmark.
 
-    benchmark: (item_id, text). Items without enough words, or without text, are never found.
+    benchmark: (item_id, text). Items without words are never found.
     """
     blocks = max(1, math.ceil(benchmark.count() / size))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
@@ -182,7 +243,9 @@ def item_blocks(benchmark: DataFrame, size: int = 20_000) -> Iterator[ItemIndex]
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, start, end, edits) for each document and each item it holds.
 
-    An item is held where some passage is within a word edit distance of a fifth of its words. start and end count words of the text, where ASCII signs separate words like spaces.
+    An item is held where some passage is within a word edit distance of a fifth of its words,
+    or equal to it if it has under eight. start and end count words of the text, where signs
+    separate words like spaces, and each character of a script without spaces is a word.
     Repeated rows of documents or items give repeated results.
     """
     kinds = [t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"),

@@ -153,6 +153,18 @@ def test_items_with_words_left_out_or_put_in_are_found(spark):
     assert [tuple(r) for r in exact] == [(0, 9, 1, 9, 0)]
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    items = ["What is the capital of Peru?", "中国的首都是哪一个城市？", "日本語", "ประเทศไทยมีกี่จังหวัด", "Peru",
+             "what is the capital of peru", "𠀀𠀁"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = docs_of(spark, ["So: what is the capital of Peru", "what is the capital of", "peru x Peru",
+                           "问：中国的首都是哪个城市。", "abc日本語x", "日本", "語", "คำถาม ประเทศไทยมีกี่จังหวัด", "é𠀀𠀁"])
+    found = sorted((r.doc_id, r.item_id, r.start, r.end, r.edits)
+                   for r in find_leaks(docs, bench).collect())
+    assert found == [(0, 0, 1, 7, 0), (0, 4, 6, 7, 0), (0, 5, 1, 7, 0), (2, 4, 0, 1, 0),
+                     (3, 1, 1, 11, 1), (4, 2, 1, 4, 0), (7, 3, 5, 26, 0), (8, 6, 1, 3, 0)]
+
+
 def test_main_text():
     page = """<html><head><title>T</title><style>p{}</style></head><body><header>Top</header>
       <nav><ul><li><a>Menu</a></li></ul></nav><div class="cookie-notice">Accept</div>
