@@ -3,8 +3,8 @@
 Two kinds of evidence give spans. Named patterns match assignments to password-like names,
 access keys and long hexadecimal strings. Beside them, every long run of characters of one
 class is scanned with a sliding window: where the Shannon entropy of the window's characters
-reaches the limit of the class, the run looks random, and unless it is on the allow-list it
-becomes a span as well.
+reaches the limit of the class, the run looks random, and becomes a span as well. Parts of a
+run that a named pattern or the allow-list covers are cut out of it beforehand.
 """
 
 from __future__ import annotations
@@ -44,9 +44,14 @@ PATTERNS = (
     Pattern("hex", "[0-9a-f]{24,}"),
 )
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+#: Of random strings as long as the window, the limits miss one in a hundred at most. Only with
+#: signs it is one in six, as paths and words joined by signs come close to random strings.
 CLASSES = (
-    CharacterClass("random_hex", "0123456789ABCDEFabcdef", 3.0),
+    CharacterClass("random_hex", "0123456789ABCDEFabcdef", 2.9),
     CharacterClass("random_text", "0123456789+/=_-" + LETTERS, 3.9),
+    CharacterClass("random_mixed", "0123456789" + LETTERS, 3.6),
+    CharacterClass("random_upper", "0123456789" + LETTERS[:26], 3.4),
+    CharacterClass("random_lower", "0123456789" + LETTERS[26:], 3.4),
 )
 #: Strings that look random but are no secrets.
 ALLOWED = (
@@ -118,6 +123,41 @@ def hot_range(run: Column, kind: CharacterClass, window: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(run)), begin, move, ended)
 
 
+def _blanked(run: Column, start: Column, spans: Column) -> Column:
+    """A run that starts at ``start``, with spaces in place of what the spans cover of it."""
+    end = start + F.length(run)
+
+    def blank(text: Column, s: Column) -> Column:
+        first = F.greatest(s["start"], start)
+        length = F.least(s["end"], end) - first
+        return F.overlay(text, F.repeat(F.lit(" "), length), first - start + 1, length)
+
+    return F.aggregate(F.filter(spans, lambda s: (s["start"] < end) & (s["end"] > start)),
+                       run, blank)
+
+
+def _open_parts(runs: Column, allow: str, window: int) -> Column:
+    """Parts (at, run) of runs that neither named spans nor the allow-list cover."""
+    def pair(at: Column, run: Column) -> Column:
+        return F.struct(at.alias("at"), run.alias("run"))
+
+    def found(run: Column, regex: str) -> tuple[Column, Column]:
+        matches = F.regexp_extract_all(run, F.lit(regex), F.lit(0))
+        return matches, _spans(matches, F.split(run, regex, -1), 0, "")
+
+    def parts(r: Column) -> Column:
+        matches, places = found(r["run"], f"[^ ]{{{window},}}")
+        return F.transform(F.arrays_zip(matches.alias("run"), places.alias("place")),
+                           lambda p: pair(r["at"] + p["place"]["start"], p["run"]))
+
+    unnamed = F.transform(runs, lambda r: pair(r["at"], _blanked(r["run"], r["at"], F.col("named"))))
+    # Once more for each part, as some of the allow-list is about whole strings.
+    for _ in range(2):
+        unnamed = F.transform(F.flatten(F.transform(unnamed, parts)), lambda r: pair(
+            r["at"], _blanked(r["run"], F.lit(0), found(r["run"], allow)[1])))
+    return F.flatten(F.transform(unnamed, parts))
+
+
 def with_spans(docs: DataFrame, patterns: Sequence[Pattern] = PATTERNS,
                classes: Sequence[CharacterClass] = CLASSES, window: int = 20,
                allowed: Sequence[str] = ALLOWED) -> DataFrame:
@@ -126,8 +166,8 @@ def with_spans(docs: DataFrame, patterns: Sequence[Pattern] = PATTERNS,
     Returns one row per row of ``docs``: ``row`` (a struct of all its columns, so that no name
     can clash) and ``spans``, an array of (start, rank, end, kind) in order of start and then
     of kind as listed. Offsets count code points of the whole text, the end is exclusive. The
-    matches of one pattern don't overlap. A run that looks random is reported only where no
-    pattern has matched a part of it. A null or empty text has no spans.
+    matches of one pattern don't overlap. A string that looks random is reported without the parts
+    that a pattern has matched, and once where several classes find it. A null or empty text has no spans.
     """
     text = F.coalesce("row.text", F.lit(""))
     found = docs.select(F.struct("*").alias("row"))
@@ -140,23 +180,24 @@ def with_spans(docs: DataFrame, patterns: Sequence[Pattern] = PATTERNS,
         regex = _class_regex(c.alphabet, window)
         found = found.withColumns({f"match{i}": F.regexp_extract_all(text, F.lit(regex), F.lit(0)),
                                    f"gap{i}": F.split(text, regex, -1)})
-    allow = F.lit("|".join(f"({a})" for a in allowed) or "(?!)")
+    allow = "|".join(f"({a})" for a in allowed) or "(?!)"
 
     def random(i: int, c: CharacterClass) -> Column:
         rank = len(patterns) + i
         places = _spans(F.col(f"match{i}"), F.col(f"gap{i}"), rank, c.kind)
-        runs = F.filter(F.arrays_zip(F.col(f"match{i}").alias("run"), places.alias("place")),
-                        lambda r: ~F.regexp_like(r["run"], allow) & ~F.exists(
-                            "named", lambda s: (s["start"] < r["place"]["end"])
-                            & (s["end"] > r["place"]["start"])))
-        hot = F.transform(runs, lambda r: F.struct(r["place"]["start"].alias("at"),
-                                                   hot_range(r["run"], c, window).alias("hot")))
+        runs = F.transform(F.arrays_zip(F.col(f"match{i}").alias("run"), places.alias("place")),
+                           lambda r: F.struct(r["place"]["start"].alias("at"), r["run"].alias("run")))
+        hot = F.transform(_open_parts(runs, allow, window), lambda r: F.struct(
+            r["at"].alias("at"), hot_range(r["run"], c, window).alias("hot")))
         return F.transform(F.filter(hot, lambda h: h["hot"].isNotNull()), lambda h: F.struct(
             (h["at"] + h["hot"]["start"]).alias("start"), F.lit(rank).alias("rank"),
             (h["at"] + h["hot"]["end"]).alias("end"), F.lit(c.kind).alias("kind")))
 
-    spans = F.concat("named", *[random(i, c) for i, c in enumerate(classes)])
-    return found.select("row", F.array_sort(spans).alias("spans"))
+    spans = F.concat(F.array().cast(SPANS), *[random(i, c) for i, c in enumerate(classes)])
+    found = found.select("row", "named", spans.alias("random"))
+    once = F.filter("random", lambda s: ~F.exists("random", lambda t: (
+        t["rank"] < s["rank"]) & (t["start"] <= s["start"]) & (t["end"] >= s["end"])))
+    return found.select("row", F.array_sort(F.concat("named", once)).alias("spans"))
 
 
 def _named(i: int, p: Pattern) -> Column:
