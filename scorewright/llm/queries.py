@@ -14,6 +14,7 @@ from scorewright.llm.mixing import mix_sources
 from scorewright.llm.quality_rules import judge_documents
 from scorewright.llm.repeats import remove_repeats
 from scorewright.llm.secrets import PATTERNS, find_secrets
+from scorewright.llm.shingle_join import similar_groups
 from scorewright.llm.simhash import near_duplicates
 from scorewright.llm.token_counts import count_tokens
 from scorewright.llm.url_filters import judge_urls, page_links
@@ -127,3 +128,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages")
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return judge_urls(pages, rules, page_links(pages))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of documents that share at least four fifths of their word shingles."""
+    return similar_groups(read_table(spark, folder, "documents"), size=5, percent=80)
