@@ -11,13 +11,15 @@ that all sets share, until one of the entries must be found in the other set's l
   each class.
 
 1. Every set gives its window: the shingles with the smallest hashes, a tenth more than can be
-   absent. What no other set's window holds is dropped, and so are the sets that are left with too
-   few shingles to have a partner. That leaves the near-copies and little else.
+   absent. Sets whose window has too few shingles in common with other windows have no partner.
 2. The others list their entries, rarest shingles first, so that passages which many documents
    share come last and seldom make an entry.
-3. Within an entry each set is compared with one of them only, by its whole set of shingles. That
-   joins groups of near-copies of any size with a link or two for each. Only entries whose sets
-   are still in different groups are then compared pair by pair.
+3. Within an entry each set is compared with one of them only, the one with the most common
+   shingles. In a group of near-copies that is the text which most others were made from, so it
+   joins a group of any size with a link for each.
+4. Entries whose sets are still in different groups are compared pair by pair. Each set has a
+   sketch, the parities of its shingles over some hundred slots. Two sketches differ in no more
+   slots than the sets differ in shingles, which rules out nearly all pairs inside the join.
 """
 
 from __future__ import annotations
@@ -42,6 +44,8 @@ LOWER[ord("A"):ord("Z") + 1] += 32
 SPARE = 4
 #: A shingle in more windows than this is frequent.
 FREQUENT = 64
+#: Words of 64 slots in a sketch.
+SKETCH = 16
 #: Keeps the hashes of sets apart from those of shingles.
 SEED = 0x5851F42D4C957F2D
 #: Parts into which the names of a group are copied, so that its documents spread over tasks.
@@ -116,7 +120,7 @@ def summarise(size: int, percent: int):
 
 
 def list_entries(percent: int):
-    """(entry, key, n_shingles) from sets with the shared shingles of their windows."""
+    """(entry, key, n_shingles, common) from sets with the shingles that they share with others."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             entries, owners = [], []
@@ -125,37 +129,35 @@ def list_entries(percent: int):
                 found = entries_of(n, [(s["rows"], s["shingle"]) for s in shared.as_py()], percent)
                 entries += found
                 owners += [i] * len(found)
-            rows = batch.select(["key", "n_shingles"]).take(pa.array(owners, pa.int64()))
+            rows = batch.select(["key", "n_shingles", "common"]).take(pa.array(owners, pa.int64()))
             yield pa.record_batch([pa.array(entries, pa.int64()), *rows.columns],
-                                  ["entry", "key", "n_shingles"])
+                                  ["entry", *rows.schema.names])
     return run
 
 
 def entries_of(n: int, shared: list[tuple[int, int]], percent: int) -> set[int]:
     """The entries of a set of ``n`` shingles.
 
-    shared: (rows, shingle) for each shingle of its window that other windows hold too. Sets use
-    as many classes as their sizes allow. As those of two similar sets differ, each set lists its
-    entries for its own size, to the power of two, and for that of the smallest similar set.
+    shared: (rows, shingle) for each shingle that other sets hold too. Larger sets have more
+    classes of frequent shingles. As two similar sets may differ in size, each lists its entries
+    for its own size, to the power of two, and for that of the smallest similar set.
     """
-    out, window = set(), window_size(n, percent)
+    out = set()
     smallest = shared_at_least(n, percent)
     for level in {n.bit_length(), smallest.bit_length()}:
-        partner = max(1 << (level - 1), smallest)
-        absent = window - spare(partner, percent)
-        classes = spare(1 << (level - 1), percent) - 1
-        sure = window - len(shared)  # shingles that no other window holds
+        classes = max(1, (1 << level) // 16)
+        found = n - len(shared)  # a shingle that no other set holds is absent from all
         members = defaultdict(list)
         for rows, shingle in sorted(shared):
-            if sure > absent:
+            if found > n - smallest:
                 break
             if rows <= FREQUENT:
                 out.add(shingle)
-                sure += 1
+                found += 1
                 continue
             alike = members[shingle % classes]
             out.update(_together(shingle, other) for other in alike)
-            sure += bool(alike)
+            found += bool(alike)
             alike.append(shingle)
     return out
 
@@ -166,15 +168,20 @@ def _together(a: int, b: int) -> int:
 
 
 def whole_sets(size: int):
-    """(key, shingles) of each text, the set as bytes."""
+    """(key, n_shingles, shingles, sketch) of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch):
                 shingles, bounds = shingle_sets(piece.column("text"), size)
+                counts = np.diff(bounds)
+                slots = np.zeros((len(counts), SKETCH * 64), np.uint8)
+                np.add.at(slots, (np.repeat(np.arange(len(counts)), counts),
+                                  (shingles % np.uint64(SKETCH * 64)).astype(np.int64)), 1)
+                sketch = np.packbits(slots & 1, axis=1).view(np.int64).ravel()
                 yield pa.record_batch({
-                    "key": set_keys(shingles, bounds),
-                    "shingles": pa.array([shingles[a:b].tobytes() for a, b in
-                                          zip(bounds[:-1], bounds[1:])], pa.binary())})
+                    "key": set_keys(shingles, bounds), "n_shingles": counts.astype(np.int64),
+                    "shingles": _lists(shingles, counts),
+                    "sketch": _lists(sketch, np.full(len(counts), SKETCH))})
     return run
 
 
@@ -184,7 +191,7 @@ def keep_similar(percent: int):
         for batch in batches:
             keep = []
             for one, other in zip(batch.column("set_a"), batch.column("set_b")):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (one, other))
+                x, y = (s.values.to_numpy() for s in (one, other))
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -196,6 +203,13 @@ def _fit(a: Column, b: Column, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
+def _near(percent: int) -> Column:
+    """Whether the sketches leave it open that two sets, of a and b, are similar."""
+    apart = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i]))
+                 for i in range(SKETCH)), F.lit(0))
+    return apart * (100 + percent) <= (F.col("n_shingles_a") + F.col("n_shingles_b")) * (100 - percent)
+
+
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by steps of a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -216,23 +230,25 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         summarise(size, percent),
         f"doc_id {kind}, row long, n_shingles long, key long, window array<long>"), job)
 
-    # What other windows hold, too.
-    windows = known.select("key", "n_shingles", F.explode("window").alias("shingle"))
+    # Sets that may have a partner, by what other windows hold too; from one text of each.
     rows = F.count("*").over(Window.partitionBy("shingle")).alias("rows")
-    least = F.least(F.ceil(F.ceil(F.col("n_shingles") * percent / 100) * percent / 100),
-                    F.greatest(F.lit(SPARE), F.ceil(F.ceil(F.col("n_shingles") * percent / 100) / 10)))
-    suspects = stored(windows.select("key", "n_shingles", "shingle", rows).where("rows > 1")
-                      .groupBy("key", "n_shingles")
-                      .agg(F.collect_set(F.struct("rows", "shingle")).alias("shared"))
-                      .where(F.size("shared") >= least), job)
-    entries = stored(suspects.mapInArrow(list_entries(percent),
-                                         "entry long, key long, n_shingles long"), job)
-
-    # The whole sets of the suspects, from one text of each.
-    chosen = (known.join(suspects.select("key"), "key", "left_semi")
-              .groupBy("key").agg(F.min("row").alias("row")).select("row"))
+    smallest = F.ceil(F.col("n_shingles") * percent / 100)
+    least = F.least(F.ceil(smallest * percent / 100), F.greatest(F.lit(SPARE), F.ceil(smallest / 10)))
+    suspects = (known.select("key", "n_shingles", F.explode("window").alias("shingle"))
+                .select("key", "n_shingles", rows).where("rows > 1")
+                .groupBy("key", "n_shingles").count().where(F.col("count") >= least).select("key"))
+    chosen = stored(known.join(suspects, "key", "left_semi").groupBy("key")
+                    .agg(F.min("row").alias("row")).select("row"), job)
     sets = stored(texts.select("row", "text").join(chosen, "row", "left_semi").dropDuplicates(["row"])
-                  .select("text").mapInArrow(whole_sets(size), "key long, shingles binary"), job)
+                  .select("text").mapInArrow(whole_sets(size), "key long, n_shingles long, "
+                                             "shingles array<long>, sketch array<long>"), job)
+    shared = (sets.select("key", "n_shingles", F.explode("shingles").alias("shingle"))
+              .select("key", "n_shingles", "shingle", rows).where("rows > 1")
+              .groupBy("key", "n_shingles").agg(
+                  (F.sum("rows") / F.col("n_shingles")).alias("common"),
+                  F.collect_list(F.struct("rows", "shingle")).alias("shared")))
+    entries = stored(shared.mapInArrow(list_entries(percent), "entry long, key long, "
+                                       "n_shingles long, common double"), job)
 
     def verified(pairs: DataFrame) -> DataFrame:
         one, other = (sets.select(F.col("key").alias(k), F.col("shingles").alias(f"set_{k}"))
@@ -240,9 +256,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         return stored(pairs.join(one, "a").join(other, "b").select("a", "b", "set_a", "set_b")
                       .mapInArrow(keep_similar(percent), "a long, b long"), job)
 
-    # One of each entry's sets stands for all. Chosen by hash, it is the same for most entries.
-    centre = F.min(F.struct(F.xxhash64("key").alias("rank"), F.col("key").alias("b"),
-                            F.col("n_shingles").alias("size"))).over(Window.partitionBy("entry"))
+    centre = F.max(F.struct("common", F.col("key").alias("b"), F.col("n_shingles").alias("size"))
+                   ).over(Window.partitionBy("entry"))
     stars = entries.select("key", "n_shingles", centre.alias("centre")).where(
         (F.col("key") != F.col("centre.b")) & _fit(F.col("n_shingles"), F.col("centre.size"), percent))
     links = verified(stars.select(F.col("key").alias("a"), "centre.b").distinct())
@@ -250,14 +265,15 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     grouped = entries.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn(
         "root", F.coalesce("root", "key"))
     of_entry = Window.partitionBy("entry")
-    open_entries = stored(grouped.withColumn("low", F.min("root").over(of_entry))
-                          .withColumn("high", F.max("root").over(of_entry)).where("low <> high")
-                          .select("entry", "key", "n_shingles", "root"), job)
-    one, other = (open_entries.select("entry", *[F.col(c).alias(f"{c}_{k}") for c in
-                                                 ("key", "n_shingles", "root")]) for k in ("a", "b"))
+    apart = (grouped.withColumn("low", F.min("root").over(of_entry))
+             .withColumn("high", F.max("root").over(of_entry)).where("low <> high")
+             .select("entry", "key", "n_shingles", "root").join(sets.select("key", "sketch"), "key"))
+    apart = stored(apart, job)
+    one, other = (apart.select("entry", *[F.col(c).alias(f"{c}_{k}") for c in
+                                          ("key", "n_shingles", "root", "sketch")]) for k in ("a", "b"))
     rest = one.join(other, "entry").where(
         (F.col("key_a") < F.col("key_b")) & (F.col("root_a") != F.col("root_b"))
-        & _fit(F.col("n_shingles_a"), F.col("n_shingles_b"), percent))
+        & _fit(F.col("n_shingles_a"), F.col("n_shingles_b"), percent) & _near(percent))
     more = verified(rest.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct())
     roots = connected_components(links.union(more)).withColumnRenamed("node", "key")
 
