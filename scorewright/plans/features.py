@@ -39,20 +39,20 @@ def scaler_stats(spark: SparkSession, tables: str) -> DataFrame:
 def standard_scale(spark: SparkSession, tables: str) -> DataFrame:
     """Continuous features standardised with train statistics, for every row."""
     rows, enc = fitted(spark, tables, SCALED)
-    return rows.select("position", "split",
-                       *[F.expr(f.sql).alias(f.name) for f in enc.features()])
+    return rows.select("position", "split", *[enc.value(c).alias(c.source) for c in enc.columns])
 
 
 def one_hot_categories(spark: SparkSession, tables: str) -> DataFrame:
     """Category values seen in train per categorical feature, in encoding order."""
     rows, _ = split_accounts(spark, tables, layout.CATEGORICAL)
-    return fe.train_categories(rows.where(F.col("split") == "train"), layout.CATEGORICAL)
+    found = fe.train_categories(rows.where(F.col("split") == "train"), layout.CATEGORICAL)
+    return found.drop("text")
 
 
 def one_hot_encode(spark: SparkSession, tables: str) -> DataFrame:
     """One 0/1 indicator per row and train category."""
     rows, enc = fitted(spark, tables)
-    encoded = enc.transform(rows, keep=["position"])
+    encoded = enc.encode(rows, keep=["position"])
     return fe.to_long(encoded, enc, ["position"], kinds=["categorical"]).select(
         "position", "feature", "value")
 
@@ -61,8 +61,7 @@ def ordinal_encode(spark: SparkSession, tables: str) -> DataFrame:
     """Repayment-status columns as their index in the levels -2..9 (else -1)."""
     rows, _ = split_accounts(spark, tables, layout.ORDINAL)
     enc = fe.FeatureEncoder("ordinal", "", [], [], list(layout.ORDINAL))
-    return rows.select("position", "split",
-                       *[F.expr(f.sql).alias(f.name) for f in enc.features()])
+    return rows.select("position", "split", *[enc.value(c).alias(c.source) for c in enc.columns])
 
 
 def preprocess(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -72,7 +71,7 @@ def preprocess(spark: SparkSession, tables: str, out: str | None = None) -> Data
     """
     rows, enc = fitted(spark, tables, contract_from_tables(spark, tables))
     fe.save_encoder(enc, spark, out or new_run_dir(spark, "preprocess"))
-    encoded = enc.transform(rows, keep=["position", "split"])
+    encoded = enc.encode(rows, keep=["position", "split"])
     return fe.to_long(encoded, enc, ["position", "split"])
 
 

@@ -17,6 +17,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorewright import layout
+from scorewright.operators import boosting as bo
 from scorewright.operators import evaluation as ev
 from scorewright.operators import features as fe
 from scorewright.operators import projection as pj
@@ -79,7 +81,7 @@ def store_results(spark: SparkSession, name: str, model: PipelineModel, p: Prepa
     finally:
         scored.unpersist()
     trained.write_record(spark, base, name, split, p.train_end, p.encoder.version,
-                         len(p.encoder.features()), hyperparameters)
+                         p.encoder.n_features, hyperparameters)
     return base
 
 
@@ -100,7 +102,7 @@ def build_features_job(spark: SparkSession, tables: str, out: str | None = None)
     enc = p.encoder
     fe.save_encoder(enc, spark, out)
     fe.catalog(enc, spark).write.mode("errorifexists").parquet(f"{out}/catalog")
-    encoded = enc.transform(p.rows, keep=["position", "split", "label"])
+    encoded = enc.encode(p.rows, keep=["position", "split", "label"])
     snap.write_features(encoded, f"{out}/features")
     stored = spark.read.parquet(f"{out}/features")
     return fe.to_long(stored, enc, ["position", "split"])
@@ -110,7 +112,7 @@ def feature_snapshot(spark: SparkSession, tables: str, split: str = "train") ->
     """Write encoded features partitioned by split and read one split back."""
     out = new_run_dir(spark, "feature-snapshot")
     p = prepare(spark, tables)
-    snap.write_features(p.encoder.transform(p.rows, keep=["position", "split", "label"]),
+    snap.write_features(p.encoder.encode(p.rows, keep=["position", "split", "label"]),
                         f"{out}/features")
     back = snap.read_features(spark, f"{out}/features", split)
     return fe.to_long(back.withColumnRenamed("label", "y"), p.encoder,
@@ -136,18 +138,18 @@ def batch_score(spark: SparkSession, tables: str) -> DataFrame:
     """Probability of default for every account row from the fitted logistic model."""
     p = prepare(spark, tables)
     model = tr.fit_logistic(train_rows(p), p.encoder)
-    return p.rows.select("position", "split", tr.logistic_probability(model, p.encoder))
+    return tr.score(model, p.rows, ["position", "split"])
 
 
 def train_boosted_depth(spark: SparkSession, tables: str) -> DataFrame:
     """Feature importances of depth-limited boosted trees (300 trees, depth 5)."""
     p = prepare(spark, tables)
-    model = tr.fit_boosted(train_rows(p), p.encoder, tr.DEPTH_LIMITED)
+    model = tr.fit_boosted(train_rows(p), p.encoder, bo.DEPTH_LIMITED)
     return tr.tree_importances(model, p.encoder, spark)
 
 
 def train_boosted_leaves(spark: SparkSession, tables: str,
-                         settings: tr.BoostedSettings = tr.LEAF_LIMITED) -> DataFrame:
+                         settings: bo.BoostedSettings = bo.LEAF_LIMITED) -> DataFrame:
     """How often leaf-limited boosted trees (at most 31 leaves, 20 rows per leaf) split on each
     feature. The trees are kept for scoring in a fresh run folder."""
     p = prepare(spark, tables)
@@ -156,6 +158,38 @@ def train_boosted_leaves(spark: SparkSession, tables: str,
     return tr.tree_split_counts(model, p.encoder, spark)
 
 
+PATTERN = "PAY_PATTERN"
+
+
+def with_repayment_pattern(rows: DataFrame) -> DataFrame:
+    """Add an account's six repayment statuses as one text, missing ones alike."""
+    values = [F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(None)).cast("string"), F.lit("?"))
+              for c in layout.ORDINAL]
+    return rows.withColumn(PATTERN, F.concat_ws(",", *values))
+
+
+def train_pattern_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether the repayment pattern of six months, as one category, improves the baseline.
+
+    Trains the baseline twice, the second time with an indicator for every pattern that train
+    rows have, and stores both models. One row per model: model, n_features and its validation
+    metrics. There may be as many patterns as accounts; they never reach the driver.
+    """
+    contract = contract_from_tables(spark, tables)
+    p = prepare(spark, tables)
+    rows = with_repayment_pattern(p.rows)
+    wider = replace(contract, name="credit_pattern", categorical=(*contract.categorical, PATTERN))
+    encoder = fe.fit_encoder(rows.where(F.col("split") == "train"), wider)
+    settings, results = tr.LogisticSettings(), None
+    for name, given in (("baseline", p), ("baseline_pattern", replace(p, rows=rows, encoder=encoder))):
+        model = tr.fit_logistic(train_rows(given), given.encoder, settings)
+        folder = store_results(spark, name, model, given, asdict(settings))
+        found = spark.read.parquet(f"{folder}/metrics").select(
+            "model", F.lit(given.encoder.n_features).cast("long").alias("n_features"), *METRIC_COLUMNS[1:])
+        results = found if results is None else results.union(found)
+    return results
+
+
 def train_baseline_job(spark: SparkSession, tables: str, prepared: Prepared | None = None
                        ) -> DataFrame:
     """Train the weighted logistic baseline, evaluate it on validation and store
@@ -169,8 +203,8 @@ def train_baseline_job(spark: SparkSession, tables: str, prepared: Prepared | No
     return evaluate_and_store(spark, tables, "baseline", model, p, asdict(settings))
 
 
-TREE_ALGORITHMS = {"depth": ("boosted_depth", tr.DEPTH_LIMITED),
-                   "leaves": ("boosted_leaves", tr.LEAF_LIMITED)}
+TREE_ALGORITHMS = {"depth": ("boosted_depth", bo.DEPTH_LIMITED),
+                   "leaves": ("boosted_leaves", bo.LEAF_LIMITED)}
 
 
 def train_tree_job(spark: SparkSession, tables: str, algorithm: str = "depth",
@@ -188,7 +222,7 @@ def train_tree_job(spark: SparkSession, tables: str, algorithm: str = "depth",
 
 def tune_tree_job(spark: SparkSession, tables: str,
                   settings: Sequence[tuple[int, int]] = ((31, 20), (31, 50)),
-                  n_trees: int = tr.LEAF_LIMITED.n_trees) -> DataFrame:
+                  n_trees: int = bo.LEAF_LIMITED.n_trees) -> DataFrame:
     """Train leaf-limited trees for every pair of (leaves per tree, least rows per leaf) and
     keep those with the best ROC AUC on validation as the current ``boosted_leaves``.
 
@@ -198,7 +232,7 @@ def tune_tree_job(spark: SparkSession, tables: str,
     p = prepare(spark, tables)
     tried = []
     for leaves, least in sorted(set(settings)):
-        chosen = replace(tr.LEAF_LIMITED, max_leaves=leaves, min_leaf_rows=least, n_trees=n_trees)
+        chosen = replace(bo.LEAF_LIMITED, max_leaves=leaves, min_leaf_rows=least, n_trees=n_trees)
         model = tr.fit_boosted(train_rows(p), p.encoder, chosen)
         folder = store_results(spark, "boosted_leaves", model, p, asdict(chosen))
         r = spark.read.parquet(f"{folder}/record").first()
@@ -267,7 +301,7 @@ def lineage_row(spark: SparkSession, name: str, version: str, p: Prepared, sourc
     base_v, d_auc, d_pr = baseline or (None, None, None)
     return spark.createDataFrame(
         [(name, version, None, when, source, p.train_end, p.encoder.version,
-          len(p.encoder.features()), hp, base_v, d_auc, d_pr)], rg.LINEAGE_SCHEMA)
+          p.encoder.n_features, hp, base_v, d_auc, d_pr)], rg.LINEAGE_SCHEMA)
 
 
 def publish_baseline(spark: SparkSession, tables: str, registry: rg.Registry,

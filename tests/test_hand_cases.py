@@ -123,16 +123,29 @@ def test_positions_with_hot_key_and_copies(spark):
     assert keys[:-5] == sorted(k for k, _ in rows if k is not None) and keys[-5:] == [None] * 5
 
 
+def feature_list(enc, spark):
+    return [r.feature for r in fe.feature_names(enc, spark).orderBy("feature_index").collect()]
+
+
+def encoded_rows(enc, df):
+    """The features of each row, as a list in their order."""
+    keyed = enc.encode(df.coalesce(1).withColumn("n", F.monotonically_increasing_id()), ["n"])
+    rows = {}
+    for r in fe.to_long(keyed, enc, ["n"]).orderBy("n", "feature_index").collect():
+        rows.setdefault(r.n, []).append(r.value)
+    return [rows[n] for n in sorted(rows)]
+
+
 def test_scaling_and_encodings(spark):
     train = spark.createDataFrame([(1.0, 1.0, 10.0), (2.0, 2.0, 1.0), (3.0, NAN, 2.0)],
                                   "a double, b double, c double")
     contract = ct.FeatureContract("t", ("a",), ("c",), ("b",))
     enc = fe.fit_encoder(train, contract, levels=[-2.0 + i for i in range(12)])
     assert enc.scales["a"] == pytest.approx(math.sqrt(2 / 3))
-    assert enc.categories["c"] == [1.0, 2.0, 10.0]
+    assert enc.sizes == {"c": 3}
     apply = spark.createDataFrame([(1.0, -2.0, 2.0), (3.0, 10.0, 99.0), (None, 1.5, None)],
                                   "a double, b double, c double")
-    out = [list(r) for r in enc.transform(apply, keep=[]).collect()]
+    out = encoded_rows(enc, apply)
     assert out[0][0] == pytest.approx(-1.224745, abs=1e-6)
     assert out[0][1:] == [0.0, 1.0, 0.0, 0.0]
     assert out[1][1:] == [0.0, 0.0, 0.0, -1.0]
@@ -140,15 +153,24 @@ def test_scaling_and_encodings(spark):
     const = fe.fit_encoder(spark.createDataFrame([(5.0,), (5.0,)], "a double"),
                            ct.FeatureContract("k", ("a",), (), ()))
     assert const.scales["a"] == 1.0
-    assert enc.names == ["a", "c_1.0", "c_2.0", "c_10.0", "b"]
+    assert feature_list(enc, spark) == ["a", "c_1.0", "c_2.0", "c_10.0", "b"]
+    vectors = [r.features.toArray().tolist() for r in enc.vectors(apply).collect()]
+    assert vectors == [[0.0 if v is None else v for v in row] for row in out]
 
 
 def test_missing_category_gets_last_indicator(spark):
     train = spark.createDataFrame([(2.0,), (None,), (1.0,)], "c double")
     enc = fe.fit_encoder(train, ct.FeatureContract("k", (), ("c",), ()))
-    assert enc.names == ["c_1.0", "c_2.0", "c_nan"]
-    row = enc.transform(spark.createDataFrame([(NAN,)], "c double"), keep=[]).first()
-    assert list(row) == [0.0, 0.0, 1.0]
+    assert feature_list(enc, spark) == ["c_1.0", "c_2.0", "c_nan"]
+    assert encoded_rows(enc, spark.createDataFrame([(NAN,)], "c double")) == [[0.0, 0.0, 1.0]]
+
+
+def test_text_categories(spark):
+    train = spark.createDataFrame([("b",), (None,), ("nan",), ("a",)], "c string")
+    enc = fe.fit_encoder(train, ct.FeatureContract("k", (), ("c",), ()))
+    assert feature_list(enc, spark) == ["c_a", "c_b", "c_nan", "c_nan"]
+    rows = spark.createDataFrame([("nan",), (None,), ("z",)], "c string")
+    assert encoded_rows(enc, rows) == [[0, 0, 1, 0], [0, 0, 0, 1], [0, 0, 0, 0]]
 
 
 def test_contract_version_and_problems():

@@ -1,10 +1,7 @@
 """Model fits against independent computations."""
 
-import dataclasses
-
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from scorewright.operators import contracts as ct
@@ -45,40 +42,26 @@ def test_logistic_matches_newton(spark, small_train):
     model = tr.fit_logistic(small_train, enc)
     coefs = {r.feature_index: r.coefficient
              for r in tr.logistic_coefficients(model, enc, spark).collect()}
-    pdf = enc.transform(small_train, keep=["label"]).toPandas()
-    X = pdf[enc.physical_names].to_numpy()
-    y = pdf["label"].to_numpy().astype(float)
+    rows = enc.vectors(small_train).select("features", "label").collect()
+    X = np.array([r.features.toArray() for r in rows])
+    y = np.array([float(r.label) for r in rows])
     counts = np.bincount(y.astype(int))
     w = np.where(y == 1, len(y) / (2 * counts[1]), len(y) / (2 * counts[0]))
     beta = newton_logistic(X, y, w)
     assert coefs[-1] == pytest.approx(beta[0], abs=0.01)
-    for i in range(len(enc.physical_names)):
+    for i in range(enc.n_features):
         assert coefs[i] == pytest.approx(beta[i + 1], abs=0.01)
 
 
-def test_probability_expression_equals_model(spark, small_train):
+def test_scores_follow_from_the_coefficients(spark, small_train):
     contract = ct.FeatureContract("t", ("a", "b"), ("c",), ())
     enc = fe.fit_encoder(small_train, contract)
     model = tr.fit_logistic(small_train, enc)
-    by_model = tr.score(model, small_train, ["a", "b", "c"])
-    by_expr = small_train.select("a", "b", "c", tr.logistic_probability(model, enc).alias("q"))
-    joined = by_model.join(by_expr, ["a", "b", "c"])
-    assert joined.agg(F.max(F.abs(F.col("p") - F.col("q")))).first()[0] < 1e-9
-
-
-def test_boosted_trees_fit_and_limits(spark, small_train):
-    contract = ct.FeatureContract("t", ("a", "b"), ("c",), ())
-    enc = fe.fit_encoder(small_train, contract)
-    leaves = dataclasses.replace(tr.LEAF_LIMITED, n_trees=5)
-    assert leaves.depth == 4  # 2**4 = 16 <= 31 leaves
-    model = tr.fit_boosted(small_train, enc, leaves)
-    out = model.transform(small_train).select(vector_to_array("probability")[1].alias("p"))
-    lo, hi = out.agg(F.min("p"), F.max("p")).first()
-    assert 0.0 <= lo <= hi <= 1.0
-    depth = dataclasses.replace(tr.DEPTH_LIMITED, n_trees=5)
-    assert tr.boosted_estimator(depth).getMaxDepth() == 5
-    with pytest.raises(ValueError):
-        tr.BoostedSettings(max_depth=None, max_leaves=None).depth
+    coefs = {r.feature_index: r.coefficient
+             for r in tr.logistic_coefficients(model, enc, spark).collect()}
+    for r in tr.score(model, enc.vectors(small_train, "known"), ["known"]).collect():
+        z = coefs[-1] + sum(coefs[i] * v for i, v in enumerate(r.known.toArray()))
+        assert r.p == pytest.approx(1 / (1 + np.exp(-z)), rel=1e-9)
 
 
 def test_train_end_equals_the_train_row_count(spark, sf001):

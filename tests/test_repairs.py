@@ -5,15 +5,22 @@ import pytest
 from scorewright.operators import contracts as ct
 from scorewright.operators import evaluation as ev
 from scorewright.operators import features as fe
+from scorewright.operators import training as tr
 from scorewright.plans import evaluation, modeling, streams
 from scorewright.sources import snapshots
 from scorewright.tables import read_table
 
 
-def test_thousands_of_categories(spark):
-    train = spark.range(6000).selectExpr("CAST(id % 3000 AS DOUBLE) AS c", "CAST(id AS DOUBLE) AS x")
-    enc = fe.fit_encoder(train, ct.FeatureContract("many", ("x",), ("c",), ()))
-    assert enc.categories["c"] == [float(i) for i in range(3000)] and enc.means["x"] == 2999.5
+def test_a_hundred_thousand_categories(spark):
+    """They are encoded and trained on, and the model tells good categories from bad ones."""
+    rows = spark.range(100_000).selectExpr(
+        "concat('k', id % 100000) AS c", "CAST(id % 7 AS DOUBLE) AS x", "CAST(id % 2 AS INT) AS label")
+    enc = fe.fit_encoder(rows, ct.FeatureContract("many", ("x",), ("c",), ()))
+    assert enc.n_features == 100_001 and "k99" not in enc.to_json()
+    model = tr.fit_logistic(rows, enc, tr.LogisticSettings(max_iter=5))
+    assert model.stages[-1].numFeatures == 100_001
+    wrong = tr.score(model, rows, ["label"]).where("abs(label - p) >= 0.5").count()
+    assert wrong == 0
 
 
 def test_text_comes_back_unchanged(spark, scratch):

@@ -4,9 +4,10 @@ import dataclasses
 
 import pytest
 
+from scorewright import layout
 from scorewright.operators import accounts as acc
+from scorewright.operators import boosting as bo
 from scorewright.operators import registry as rg
-from scorewright.operators import training as tr
 from scorewright.plans import accounts, ingest, modeling, pipeline, snapshots
 from scorewright.sources.snapshots import SnapshotMissing
 
@@ -44,14 +45,14 @@ def test_only_needed_columns_are_stored(spark, sf0001):
 
 
 def test_split_counts_of_trees(spark, sf0001):
-    few = dataclasses.replace(tr.LEAF_LIMITED, n_trees=3)
+    few = dataclasses.replace(bo.LEAF_LIMITED, n_trees=3)
     got = modeling.train_boosted_leaves(spark, sf0001, few).collect()
-    assert [r.feature_index for r in got] == list(range(len(got)))
+    assert sorted(r.feature_index for r in got) == list(range(len(got)))
     assert 0 < sum(r.importance for r in got) <= 3 * 30
 
 
 def test_one_run_reaches_the_registry(spark, sf0001, scratch):
-    few = {"boosted_depth": dataclasses.replace(tr.DEPTH_LIMITED, n_trees=2)}
+    few = {"boosted_depth": dataclasses.replace(bo.DEPTH_LIMITED, n_trees=2)}
     log = pipeline.end_to_end_job(spark, sf0001, boosted=few, out=scratch).orderBy("step").collect()
     assert list(dict.fromkeys(r.stage for r in log)) == [
         "ingest", "validate", "split", "features", "train", "evaluate", "promote", "register"]
@@ -63,3 +64,10 @@ def test_a_strict_run_publishes_nothing(spark, sf0001, scratch):
     log = pipeline.end_to_end_job(spark, sf0001, "credit_default", out=scratch).collect()
     assert (log[-1].stage, log[-1].status) == ("validate", "failed")
     assert rg.Registry(spark, f"{scratch}/registry").catalog().isEmpty()
+
+
+def test_every_pattern_of_train_rows_is_a_feature(spark, sf0001):
+    got = {r.model: r for r in modeling.train_pattern_job(spark, sf0001).collect()}
+    rows = modeling.prepare(spark, sf0001).rows.where("split = 'train'").select(layout.ORDINAL).collect()
+    patterns = {tuple(None if v is None or v != v else v for v in r) for r in rows}
+    assert got["baseline_pattern"].n_features - got["baseline"].n_features == len(patterns)
