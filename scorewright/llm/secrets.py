@@ -91,13 +91,18 @@ def hot_range(run: Column, kind: CharacterClass, window: int) -> Column:
     The window moves one character at a time: the counts of the characters that enter and
     leave change by one, and with them the sum of n log2 n, which gives the entropy.
     """
+    places = F.transform(F.split(run, ""), lambda c: F.instr(F.lit(kind.alphabet), c) - 1)
+    # As the variable of a lambda, the places are found once and not again for every step.
+    return F.get(F.transform(F.array(places), lambda p: _walk(p, kind, window)), F.lit(0))
+
+
+def _walk(places: Column, kind: CharacterClass, window: int) -> Column:
+    """``hot_range`` of a run, given where in the alphabet its characters are."""
     weight = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 2)])
-    chars = F.split(run, "")
 
     def move(state: Column, i: Column) -> Column:
-        enters = F.instr(F.lit(kind.alphabet), F.element_at(chars, i)) - 1
-        leaves = F.when(i > window, F.instr(F.lit(kind.alphabet), F.element_at(
-            chars, F.greatest(i - window, F.lit(1)))) - 1).otherwise(-1)
+        enters = F.element_at(places, i)
+        leaves = F.when(i > window, F.element_at(places, F.greatest(i - window, F.lit(1)))).otherwise(-1)
         more, less = F.get(state["counts"], enters), F.get(state["counts"], leaves)
         same = enters == leaves
         total = F.when(same, state["total"]).otherwise(
@@ -116,11 +121,12 @@ def hot_range(run: Column, kind: CharacterClass, window: int) -> Column:
     begin = F.struct(F.array_repeat(F.lit(0), len(kind.alphabet)).alias("counts"),
                      F.lit(0.0).alias("total"), F.lit(None).cast("int").alias("start"),
                      F.lit(None).cast("int").alias("end"))
+
     def ended(state: Column) -> Column:
         return F.when(state["end"].isNotNull(), F.struct(state["start"].alias("start"),
                                                          state["end"].alias("end")))
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(run)), begin, move, ended)
+    return F.aggregate(F.sequence(F.lit(1), F.size(places)), begin, move, ended)
 
 
 def _blanked(run: Column, start: Column, spans: Column) -> Column:
