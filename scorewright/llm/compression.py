@@ -8,6 +8,7 @@ it into a probability.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -18,10 +19,13 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorewright.workspace import stored
+
 #: Texts are compressed in blocks of this many bytes, so that the dictionary counts throughout
 #: a long text, which would otherwise become its own dictionary.
 BLOCK = 512
 LEVEL = 3
+NO_DICTIONARY = b" " * 8
 
 
 @dataclass(frozen=True)
@@ -73,40 +77,61 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3) -> np.ndar
     return w
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = 6000, chars: int = 20_000,
+def drawn_blocks(text: bytes, most: int) -> list[bytes]:
+    """At most ``most`` blocks from anywhere in a text, those with the smallest checksums."""
+    return sorted(_blocks(text), key=zlib.crc32)[:most]
+
+
+def fit(docs: DataFrame, labels: DataFrame, sample: int = 6000, blocks: int = 40,
         dictionary: int = 1 << 16) -> CompressionModel:
     """Fit the dictionaries and the calibration.
 
     docs: doc_id, text. labels: (doc_id, label) with label 1 for good text and 0 for bad; null
     labels are left out. At most ``sample`` labels are used, those with the smallest hash of
-    doc_id, and of each text the first ``chars`` characters: only the fit is bounded so, scores
-    see whole texts. Every second text trains the dictionaries and the others calibrate. Raises
-    ValueError if either half lacks a label.
+    doc_id. Half of their texts train the dictionaries, with ``blocks`` blocks from all over each;
+    the others calibrate, whole. Where either half lacks a label, or there are no labels or
+    documents, every text gets one score: the share of good texts, or one half without any.
     """
-    order = F.xxhash64("doc_id")
-    chosen = (labels.where("label is not null").select("doc_id", "label")
-              .orderBy(order, "label").limit(sample))
-    # Bounded by ``sample``, so the texts can stay where they are. One row for each id, however
-    # often the table repeats it.
-    rows = (docs.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, chars)
-                        .alias("text")).join(F.broadcast(chosen), "doc_id")
-            .groupBy("doc_id").agg(F.max(F.struct("label", "text")).alias("most"))
-            .select("most.*", order.alias("order")).collect())
-    rows.sort(key=lambda r: (r["order"], r["text"]))
-    texts, y = [r["text"].encode() for r in rows], np.array([r["label"] for r in rows])
-    if min((np.sum(y[i::2] == k) for i in (0, 1) for k in (0, 1)), default=0) == 0:
-        raise ValueError("labels of both kinds are needed, in both halves of the sample")
-    bad, good = (_train([t for t, k in zip(texts[::2], y[::2]) if k == kind], dictionary)
+    chosen = (labels.where("label is not null").select("doc_id", F.col("label").cast("int").alias("label"))
+              .orderBy(F.xxhash64("doc_id"), "label").limit(sample))
+    # Bounded by ``sample``, so the other texts can stay where they are. One row for each id,
+    # however often the table repeats it.
+    rows = stored(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+                  .join(F.broadcast(chosen), "doc_id")
+                  .groupBy("doc_id").agg(F.max(F.struct("label", "text")).alias("most"))
+                  .select("most.*", F.xxhash64("doc_id").alias("order"),
+                          F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)).alias("half")),
+                  "compression")
+    counts = {(r["half"], r["label"]): r["count"] for r in rows.groupBy("half", "label").count().collect()}
+    if len(counts) < 4:
+        rate = (sum(n for (_, k), n in counts.items() if k == 1) + 1) / (sum(counts.values()) + 2)
+        return CompressionModel(NO_DICTIONARY, NO_DICTIONARY, (0.0,) * 5, (1.0,) * 5,
+                                (float(np.log(rate / (1 - rate))), *(0.0,) * 5))
+
+    @F.arrow_udf("array<binary>")
+    def draw(texts: pa.Array) -> pa.Array:
+        return pa.array([drawn_blocks(t.as_py().encode(), blocks) for t in texts], pa.list_(pa.binary()))
+
+    drawn = rows.where("half = 0").select("label", "order", draw("text").alias("blocks")).collect()
+    drawn.sort(key=lambda r: (r["order"], r["blocks"]))
+    bad, good = (_train([bytes(b) for r in drawn if r["label"] == kind for b in r["blocks"]], dictionary)
                  for kind in (0, 1))
-    x = np.array([size_features(t, bad, good) for t in texts[1::2]])
+
+    @F.arrow_udf("array<double>")
+    def measure(texts: pa.Array) -> pa.Array:
+        return pa.array([size_features(t.as_py().encode(), bad, good) for t in texts],
+                        pa.list_(pa.float64()))
+
+    seen = rows.where("half = 1").select("label", "order", measure("text").alias("features")).collect()
+    seen.sort(key=lambda r: (r["order"], r["features"]))
+    x, y = np.array([r["features"] for r in seen]), np.array([r["label"] for r in seen])
     mean, spread = x.mean(0), x.std(0) + 1e-9
-    weights = fit_logistic((x - mean) / spread, y[1::2])
+    weights = fit_logistic((x - mean) / spread, y)
     return CompressionModel(bad, good, tuple(mean), tuple(spread), tuple(weights))
 
 
-def _train(texts: Sequence[bytes], size: int) -> bytes:
-    """A trained dictionary, or the texts' own bytes where they are too few to train one."""
-    blocks = [b for t in texts for b in _blocks(t)]
+def _train(blocks: Sequence[bytes], size: int) -> bytes:
+    """A trained dictionary, or the blocks' own bytes where they are too few to train one."""
     try:
         return zstandard.train_dictionary(size, blocks).as_bytes()
     except zstandard.ZstdError:

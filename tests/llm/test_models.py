@@ -5,11 +5,10 @@ import random
 from collections import Counter
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from scorewright.llm import queries
-from scorewright.llm.compression import fit, quality_score
+from scorewright.llm.compression import drawn_blocks, fit, quality_score
 from scorewright.llm.decontamination import edit_distance, find_leaks, without_leaks
 from scorewright.llm.html_text import main_text
 from scorewright.llm.quality_rules import judge_documents, statistics, train_trees
@@ -71,8 +70,13 @@ def test_few_or_no_labels(spark):
     docs = docs_of(spark, ODD)
     none = spark.createDataFrame([], "doc_id long, quality int")
     assert judge_documents(docs, none).where("kept").count() == 0
-    with pytest.raises(ValueError):
-        fit(docs, docs.select("doc_id", F.lit(1).alias("label")))
+    # Without labels of both kinds, all texts have the same score; so they do without documents.
+    good = docs.select("doc_id", F.lit(1).alias("label"))
+    for given, labels, least, most in ((docs, good, 0.5, 1), (docs, none, 0.5, 0.5),
+                                       (docs.limit(0), good, 0.5, 0.5)):
+        model = fit(given, labels.toDF("doc_id", "label"))
+        scores = {r[0] for r in docs.select(quality_score("text", model)).collect()}
+        assert len(scores) == 1 and least <= scores.pop() <= most
     some = docs_of(spark, [*ODD, *(f"text {i}" for i in range(40))])
     small = fit(some, some.select("doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(2)).alias("label")))
     assert all(0 <= r[0] <= 1 for r in docs.select(quality_score("text", small)).collect())
@@ -228,3 +232,9 @@ def test_usual_address(spark):
     got = spark.createDataFrame([("HTTP://WWW.a.com/b/index.html?utm_source=x&q=1&ref=y#z",)], "u string") \
         .select(usual_address(F.col("u"))).first()[0]
     assert got == "https://a.com/b?q=1"
+
+
+def test_all_of_a_long_text_can_reach_a_dictionary():
+    text = b"".join(bytes([65 + i % 50]) * 512 for i in range(400))
+    drawn = drawn_blocks(text, 40)
+    assert len(drawn) == 40 and max(text.index(b) for b in drawn) > 20_000
