@@ -5,12 +5,18 @@ Layout under a registry root:
 * ``data/run=<run>/...`` -- what versions carry besides lineage (metrics, calibration,
   models), under a folder unique to the run;
 * ``lineage/run=<run>``  -- one lineage row per version;
-* ``published/<number>`` -- the log of finished runs, one small file per run, written last.
+* ``published/<number>`` -- the log of finished runs, one small file per run, written last;
+* ``snapshots/<name>``   -- the lineage of all runs up to a number in one table, and
+  ``compacted``, the log of these tables.
 
 A run counts once the log names it, so one that stops midway leaves no half-published
 version, and a retry publishes normally. If two runs publish the same version at the same
 time, the one that the log names first has it for good, whatever the times of the requests.
 
+Readers take the newest snapshot and the runs since, so a lookup reads as many files after a
+hundred thousand runs as after a hundred. Snapshots add files and replace none: a reader that
+holds an older one misses nothing.
+
 Within a run, the first request per exact (model_name, model_version), by request time
 then request id, wins; every later one is refused. The winner of each key is
 found with a ``min`` over a struct (a partial aggregate, so a version asked
@@ -19,11 +25,13 @@ for very often is reduced before the shuffle).
 
 from __future__ import annotations
 
+import json
 import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorewright.workspace import append, log_entries, path_exists, stored
+from scorewright.workspace import append, last_entry, log_entry, log_length, path_exists, stored
 
 KEY = ["model_name", "model_version"]
 LINEAGE_FIELDS = ["training_source", "training_end_index", "feature_version", "n_features",
@@ -35,6 +43,8 @@ LINEAGE_SCHEMA = (
     "n_features int, hyperparameters array<struct<name:string,value:string>>, "
     "baseline_version string, roc_auc_delta double, pr_auc_delta double")
 STORED_SCHEMA = LINEAGE_SCHEMA + ", run string"
+SNAPSHOT_SCHEMA = STORED_SCHEMA + ", number bigint"
+RUNS_PER_SNAPSHOT = 100  # runs read one by one before their lineage goes into a snapshot
 
 
 class VersionNotFound(LookupError):
@@ -58,8 +68,9 @@ def first_requests(requests: DataFrame, time_col: str = "requested_at") -> DataF
 def first_published(lineage: DataFrame) -> DataFrame:
     """One lineage row per version: that of the run with the lowest ``number`` in the log."""
     fields = [c for c in [*LINEAGE_COLUMNS, "run"] if c not in KEY]
-    best = lineage.groupBy(*KEY).agg(F.min_by(F.struct(*fields), "number").alias("_w"))
-    return best.select(*KEY, "_w.*")
+    best = lineage.groupBy(*KEY).agg(F.min_by(F.struct(*fields), "number").alias("_w"),
+                                     F.min("number").alias("number"))
+    return best.select(*KEY, "number", "_w.*")
 
 
 def statuses(requests: DataFrame, published: DataFrame) -> DataFrame:
@@ -102,9 +113,11 @@ def hyperparameters(catalog: DataFrame) -> DataFrame:
 class Registry:
     """Registry tables under ``root`` (a folder on shared storage)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str,
+                 runs_per_snapshot: int = RUNS_PER_SNAPSHOT):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.runs_per_snapshot = runs_per_snapshot
 
     @property
     def lineage_path(self) -> str:
@@ -117,14 +130,44 @@ class Registry:
     def data_path(self, run: str) -> str:
         return f"{self.root}/data/run={run}"
 
+    @property
+    def compacted(self) -> str:
+        return f"{self.root}/compacted"
+
+    def _snapshot(self) -> dict:
+        """The newest snapshot: its ``path``, the number of log entries that it covers (``upto``)
+        and those of them that had no text yet (``open``)."""
+        newest = last_entry(self.spark, self.compacted)
+        return json.loads(newest) if newest else {"path": None, "upto": 0, "open": []}
+
+    def _published(self) -> tuple[DataFrame, dict]:
+        """The first lineage row of each version with its number in the log, and the state of
+        the log that it was read from, in the form of ``_snapshot``."""
+        old, end = self._snapshot(), log_length(self.spark, self.log)
+        runs = {n: log_entry(self.spark, self.log, n) for n in [*old["open"], *range(old["upto"], end)]}
+        named = [(n, run) for n, run in runs.items() if run]
+        read = self.spark.read
+        rows = (read.schema(SNAPSHOT_SCHEMA).parquet(old["path"]) if old["path"]
+                else self.spark.createDataFrame([], SNAPSHOT_SCHEMA))
+        if named:
+            numbers = self.spark.createDataFrame(named, "number bigint, run string")
+            recent = read.schema(STORED_SCHEMA).option("recursiveFileLookup", True).parquet(
+                *[f"{self.lineage_path}/run={run}" for _, run in named])
+            rows = rows.unionByName(recent.join(numbers, "run"))
+        state = {"path": old["path"], "upto": end, "open": [n for n, run in runs.items() if not run]}
+        return first_published(rows), state
+
     def catalog(self) -> DataFrame:
         """One lineage row per published version (empty for a new registry), with the
         ``run`` that published it."""
-        runs = log_entries(self.spark, self.log).withColumnRenamed("text", "run")
-        lineage = (self.spark.read.schema(STORED_SCHEMA).option("recursiveFileLookup", True)
-                   .parquet(self.lineage_path) if path_exists(self.spark, self.lineage_path)
-                   else self.spark.createDataFrame([], STORED_SCHEMA))
-        return first_published(lineage.join(runs, "run")).select(*LINEAGE_COLUMNS, "run")
+        return self._published()[0].select(*LINEAGE_COLUMNS, "run")
+
+    def compact(self) -> None:
+        """Store the lineage of all runs so far as one table, which later readers start from."""
+        rows, state = self._published()
+        path = f"{self.root}/snapshots/{state['upto']:012d}-{uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(path)
+        append(self.spark, self.compacted, json.dumps({**state, "path": path}))
 
     def lookup(self, model_name: str, model_version: str) -> DataFrame:
         """The lineage row of one version; raises ``VersionNotFound`` if absent."""
@@ -151,7 +194,9 @@ class Registry:
         """Last phase: the lineage rows, and the log entry that makes them count."""
         versions.select(*LINEAGE_COLUMNS, F.lit(run).alias("run")).write.mode(
             "errorifexists").parquet(f"{self.lineage_path}/run={run}")
-        append(self.spark, self.log, run)
+        number = append(self.spark, self.log, run)
+        if number + 1 - self._snapshot()["upto"] >= self.runs_per_snapshot:
+            self.compact()
 
     def register(self, requests: DataFrame, payload: dict[str, DataFrame] | None = None
                  ) -> DataFrame:

@@ -8,6 +8,10 @@ way has no ``_SUCCESS`` marker and is left aside, never deleted. Readers take
 one finished attempt per batch, so a restart from the checkpoint never
 counts a row twice.
 
+Jobs whose result needs only the latest state of each key fold finished batches into one
+table after every run (``merge_batches``). A log says up to which batch each such table goes,
+so a restart reads the newest one and the batches since, however many came before.
+
 Sources are file streams over a folder; ``pattern`` picks files by name, so
 a folder of tables can be streamed one table at a time. Runs use
 ``availableNow``: every file present is processed and the query stops.
@@ -15,6 +19,7 @@ a folder of tables can be streamed one table at a time. Runs use
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 
@@ -28,7 +33,7 @@ from scorewright.operators import projection as pj
 from scorewright.operators import registry as rg
 from scorewright.operators import validation as va
 from scorewright.sources import arff
-from scorewright.workspace import list_dirs, log_entries, path_exists, stored
+from scorewright.workspace import append, last_entry, list_dirs, path_exists, stored
 
 GROUP = ["model_name", "model_version", "split"]
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -61,19 +66,48 @@ def write_batch_once(rows: DataFrame, folder: str, batch_id: int) -> None:
     rows.write.mode("errorifexists").parquet(f"{base}/attempt={uuid.uuid4().hex}")
 
 
-def read_batches(spark: SparkSession, folder: str) -> DataFrame:
+def finished_batches(spark: SparkSession, folder: str, after: int = -1) -> dict[int, str]:
+    """The batches later than ``after``, each with the folder of one finished attempt (the first
+    by name)."""
+    numbers = sorted(int(d.removeprefix("batch=")) for d in list_dirs(spark, folder)
+                     if d.startswith("batch="))
+    attempts = {n: _finished(spark, f"{folder}/batch={n}", "attempt=") for n in numbers if n > after}
+    return {n: f"{folder}/batch={n}/{done[0]}" for n, done in attempts.items() if done}
+
+
+def read_batches(spark: SparkSession, folder: str, batches: dict[int, str] | None = None
+                 ) -> DataFrame:
     """Rows of every micro-batch written by ``write_batch_once``, with ``batch``.
 
-    One finished attempt per batch is read (the first by name).
+    Without ``batches``, all finished ones are read.
     """
-    paths = []
-    for b in list_dirs(spark, folder):
-        done = _finished(spark, f"{folder}/{b}", "attempt=") if b.startswith("batch=") else []
-        if done:
-            paths.append(f"{folder}/{b}/{done[0]}")
-    if not paths:
+    batches = finished_batches(spark, folder) if batches is None else batches
+    if not batches:
         raise FileNotFoundError(f"no finished micro-batch under {folder}")
-    return spark.read.option("basePath", folder).parquet(*paths).drop("attempt")
+    return spark.read.option("basePath", folder).parquet(*batches.values()).drop("attempt")
+
+
+def merge_batches(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
+    """The row of the latest batch for each combination of ``keys``, with ``batch``.
+
+    The result is stored under ``<folder>/_merged`` with the last batch that it covers. The next
+    call reads it and later batches only; without any it returns the stored table.
+    """
+    log = f"{folder}/_merged/log"
+    newest = last_entry(spark, log)
+    old = json.loads(newest) if newest else {"path": None, "upto": -1}
+    later = finished_batches(spark, folder, old["upto"])
+    if old["path"] and not later:
+        return spark.read.parquet(old["path"])
+    rows = read_batches(spark, folder, later)
+    if old["path"]:
+        rows = rows.unionByName(spark.read.parquet(old["path"]))
+    fields = [c for c in rows.columns if c not in keys and c != "batch"]
+    latest = rows.groupBy(*keys).agg(F.max(F.struct("batch", *fields)).alias("_l"))
+    path = f"{folder}/_merged/{uuid.uuid4().hex}"
+    latest.select(*keys, "_l.*").write.mode("errorifexists").parquet(path)
+    append(spark, log, json.dumps({"path": path, "upto": max(later)}))
+    return spark.read.parquet(path)
 
 
 def _batch_writer(out: str, table: str) -> Callable[[DataFrame, int], None]:
@@ -109,15 +143,6 @@ def score_histogram_stream(scores: DataFrame) -> DataFrame:
     return usable.groupBy(*GROUP, "p").agg(F.sum(y).alias("pos"), F.sum(1 - y).alias("neg"))
 
 
-def metrics_from_histogram_batches(hist: DataFrame) -> DataFrame:
-    """Latest counts per (group, score) across batches, then the exact metrics."""
-    latest = hist.groupBy(*GROUP, "p").agg(F.max(F.struct("batch", "pos", "neg")).alias("_l"))
-    counts = stored(latest.select(*GROUP, "p", F.col("_l.pos").alias("pos"),
-                                  F.col("_l.neg").alias("neg")), "score-histogram")
-    return ev.metrics_from_running(ev.running_totals(counts, GROUP, "p", ev.score_edges(counts)),
-                                   GROUP)
-
-
 def scores_stream_metrics(spark: SparkSession, source: str, out: str,
                           pattern: str | None = "model_scores*.parquet",
                           files_per_batch: int | None = None) -> DataFrame:
@@ -125,7 +150,9 @@ def scores_stream_metrics(spark: SparkSession, source: str, out: str,
     schema = spark.read.option("pathGlobFilter", pattern or "*").parquet(source).schema
     stream = file_stream(spark, source, schema, pattern, files_per_batch)
     run(score_histogram_stream(stream), out, "histogram", mode="update")
-    return metrics_from_histogram_batches(read_batches(spark, f"{out}/histogram"))
+    counts = merge_batches(spark, f"{out}/histogram", [*GROUP, "p"])
+    return ev.metrics_from_running(ev.running_totals(counts, GROUP, "p", ev.score_edges(counts)),
+                                   GROUP)
 
 
 # -- stored metric records -> current record ----------------------------------------
@@ -143,8 +170,7 @@ def metrics_stream_latest(spark: SparkSession, source: str, out: str,
     latest = stream.groupBy("model_name", "split").agg(
         F.max(F.struct("written_at", "record_id")).alias("_l"))
     run(latest, out, "latest", mode="update")
-    stored = read_batches(spark, f"{out}/latest")
-    best = stored.groupBy("model_name", "split").agg(F.max("_l").alias("_l"))
+    best = merge_batches(spark, f"{out}/latest", ["model_name", "split"])
     return best.select("model_name", "split", F.col("_l.record_id").alias("record_id"),
                        F.col("_l.written_at").alias("written_at"))
 
@@ -165,9 +191,7 @@ def raw_stream_validation(spark: SparkSession, source: str, out: str,
     counts = rows.agg(*[va.count_true(c.violates).alias(f"_c{i}")
                         for i, c in enumerate(checks)])
     run(counts, out, "counts", mode="complete")
-    stored = read_batches(spark, f"{out}/counts")
-    last = stored.agg(F.max("batch").alias("_b"))
-    final = stored.join(last, stored["batch"] == last["_b"]).drop("_b", "batch")
+    final = merge_batches(spark, f"{out}/counts", [])
     cells = F.array(*[F.struct(F.lit(i).alias("ordinal"), F.lit(c.rule).alias("rule"),
                                F.lit(c.column).alias("column"),
                                F.col(f"_c{i}").alias("violations"))
@@ -185,19 +209,17 @@ def registry_stream_publish(spark: SparkSession, source: str, out: str,
 
     Each micro-batch publishes the first request of every version that no
     earlier batch published, as a run named by the batch, and records a
-    status for each of its requests. A replayed batch that the registry's log
-    already names publishes nothing again; one whose earlier attempt stopped
-    half way is published anew.
+    status for each of its requests. A replayed batch finds its versions in the
+    catalog and publishes nothing again; one whose earlier attempt stopped half
+    way is published anew.
     """
     schema = spark.read.option("pathGlobFilter", pattern or "*").parquet(source).schema
     registry = rg.Registry(spark, f"{out}/registry")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        name = f"b{batch_id:012d}"
-        done = log_entries(spark, registry.log).where(F.col("text").startswith(name))
-        if done.isEmpty():
-            new = stored(registry.new_versions(batch), "registry-winners")
-            registry.write_lineage(new, f"{name}-{uuid.uuid4().hex}")
+        new = stored(registry.new_versions(batch), "registry-winners")
+        if not new.isEmpty():
+            registry.write_lineage(new, f"b{batch_id:012d}-{uuid.uuid4().hex}")
         write_batch_once(rg.statuses(batch, registry.catalog()), f"{out}/statuses", batch_id)
 
     stream = file_stream(spark, source, schema, pattern, files_per_batch)

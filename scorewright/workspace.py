@@ -12,7 +12,6 @@ import uuid
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 ROOT_NAME = "scorewright"
 
@@ -74,9 +73,25 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def log_length(spark: SparkSession, log: str) -> int:
-    """Number of entries of the log in folder ``log`` (0 if there is none)."""
-    fs, p = _fs(spark, log)
-    return len(fs.listStatus(p)) if fs.exists(p) else 0
+    """Number of entries of the log in folder ``log`` (0 if there is none).
+
+    Entries have no gaps, so a search by halves finds the end without listing the folder.
+    """
+    def there(number: int) -> bool:
+        return path_exists(spark, _entry_path(log, number))
+
+    high = 1
+    while there(high - 1):
+        high *= 2
+    low = high // 2  # entries up to ``low`` exist, entry ``high - 1`` doesn't
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if there(middle - 1) else (low, middle)
+    return low
+
+
+def _entry_path(log: str, number: int) -> str:
+    return f"{log}/{number:012d}"
 
 
 def append_at(spark: SparkSession, log: str, number: int, text: str) -> bool:
@@ -85,7 +100,7 @@ def append_at(spark: SparkSession, log: str, number: int, text: str) -> bool:
     An entry is a file that is created only if it does not exist, so each number goes
     to one writer and no entry is ever replaced.
     """
-    fs, p = _fs(spark, f"{log}/{number:012d}")
+    fs, p = _fs(spark, _entry_path(log, number))
     try:
         out = fs.create(p, False)
     except Py4JJavaError:
@@ -105,17 +120,22 @@ def append(spark: SparkSession, log: str, text: str) -> int:
     return number
 
 
-def log_entries(spark: SparkSession, log: str) -> DataFrame:
-    """(number, text) of every entry. A writer lost before its text was saved left none."""
-    if not path_exists(spark, log):
-        return spark.createDataFrame([], "number long, text string")
-    return spark.read.text(log).select(F.col("_metadata.file_name").cast("long").alias("number"),
-                                       F.col("value").alias("text"))
+def log_entry(spark: SparkSession, log: str, number: int) -> str:
+    """The text of one entry: empty while its writer is at it, or if that writer was lost."""
+    fs, p = _fs(spark, _entry_path(log, number))
+    source = fs.open(p)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
 
 
 def last_entry(spark: SparkSession, log: str) -> str | None:
-    """The text of the newest entry, or None."""
-    return log_entries(spark, log).agg(F.max_by("text", "number")).first()[0]
+    """The text of the newest entry that has one, or None."""
+    for number in reversed(range(log_length(spark, log))):
+        if text := log_entry(spark, log, number):
+            return text
+    return None
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
