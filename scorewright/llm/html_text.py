@@ -10,6 +10,7 @@ and small forms, are left out beforehand.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -39,6 +40,11 @@ IN_HEAD = frozenset("base link meta noscript script style template title".split(
 #: Elements that hold the blocks of a text, or the whole page.
 CONTAINER = HOME | frozenset(("html", "body", "center", "div", "section", "td"))
 HEADING = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+#: Elements whose end tag may be missing: which ones each of them ends, and what keeps those open.
+ENDS = {"li": (("li",), ("menu", "ol", "ul")), "dt": (("dt", "dd"), ("dl",)),
+        "dd": (("dt", "dd"), ("dl",)), "td": (("td", "th"), ("table",)),
+        "th": (("td", "th"), ("table",)), "tr": (("tr",), ("table",)),
+        "option": (("option",), ("datalist", "select"))}
 
 
 class Lines(HTMLParser):
@@ -55,22 +61,30 @@ class Lines(HTMLParser):
         self.links = [False]
         self.lines: list[tuple[list[tuple[int, str]], int, bool, int]] = []
         self.open = [0]
+        #: Where in ``open`` the elements of each name are.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
         self.parts: list[tuple[int, str]] = []
         self.tags = 0
 
     def end_line(self) -> None:
         if self.parts:
-            heading = any(self.names[e] in HEADING for e in self.open)
+            heading = any(self.places[name] for name in HEADING)
             self.lines.append((self.parts, self.tags, heading, self.open[-1]))
             self.parts, self.tags = [], 0
 
+    def end(self, place: int) -> None:
+        """Close the open element at a place, with all those in it."""
+        while len(self.open) > place:
+            self.places[self.names[self.open.pop()]].pop()
+
+    def innermost(self, names: tuple[str, ...]) -> int:
+        """The place of the innermost open element with one of these names, or 0."""
+        return max((self.places[name][-1] for name in names if self.places[name]), default=0)
+
     def end_head(self, whole: bool = False) -> None:
         """Close the head if it is the innermost element, or wherever it is open."""
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.names[self.open[i]] == "head":
-                del self.open[i:]
-            if not whole:
-                break
+        if (heads := self.places["head"]) and (whole or heads[-1] == len(self.open) - 1):
+            self.end(heads[0 if whole else -1])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD:
@@ -78,7 +92,11 @@ class Lines(HTMLParser):
         if tag in BLOCK:
             self.end_line()
             if self.names[self.open[-1]] == "p":
-                self.open.pop()
+                self.end(len(self.open) - 1)
+        if tag in ENDS:
+            ended, around = ENDS[tag]
+            if (place := self.innermost(ended)) > self.innermost(around):
+                self.end(place)
         self.tags += 1
         if tag == "br":
             self.parts.append((self.open[-1], " "))
@@ -86,6 +104,7 @@ class Lines(HTMLParser):
             return
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         parent = self.open[-1]
+        self.places[tag].append(len(self.open))
         self.open.append(len(self.names))
         self.names.append(tag)
         self.parents.append(parent)
@@ -99,10 +118,8 @@ class Lines(HTMLParser):
         if tag in BLOCK:
             self.end_line()
         self.tags += 1
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.names[self.open[i]] == tag:
-                del self.open[i:]
-                break
+        if self.places[tag]:
+            self.end(self.places[tag][-1])
 
     def handle_data(self, data: str) -> None:
         if not data.isspace():
@@ -215,7 +232,8 @@ def main_text(html: str | None) -> str:
 
     Where article and main elements hold most of the text in the high cluster, they are the
     content, all of them and with their short lines. On other pages the container around the
-    high cluster is content as well. A page without text gives an empty string.
+    high cluster is content as well. A page without text gives an empty string. The time grows
+    with the page's length, also where end tags are missing.
     """
     page = Lines()
     page.feed(html or "")

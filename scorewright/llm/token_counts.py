@@ -16,9 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.workspace import path_exists
+from scorewright.workspace import path_exists, stored
 
 CACHE = "tokenizer string, digest binary, n_tokens long"
+#: A text is common if more than one row in this many has it, so there are fewer common texts.
+COMMON = 1000
 
 
 @lru_cache(maxsize=2)
@@ -64,7 +66,16 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
                                    "digest": batch.column("digest"),
                                    "n_tokens": pa.array(counts, pa.int64())})
 
-    missing = keyed.select("digest", "text").join(known(), "digest", "left_anti")
-    missing.dropDuplicates(["digest"]).mapInArrow(encode, CACHE).write.mode("append").parquet(cache)
-    return (keyed.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "digest")
-            .join(known(), "digest").select("doc_id", "n_bytes", "n_tokens"))
+    # One copy of a text from each task goes on, before the lookup moves any.
+    distinct = keyed.select("digest", "text").dropDuplicates(["digest"])
+    distinct.join(known(), "digest", "left_anti").mapInArrow(encode, CACHE).write.mode(
+        "append").parquet(cache)
+
+    rows = stored(keyed.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
+                               "digest"), "token-counts")
+    # A lookup by digest takes all rows of a text to one task, so common texts are broadcast.
+    common = rows.groupBy("digest").count().where(F.col("count") > rows.count() / COMMON)
+    common = F.broadcast(stored(common.join(known(), "digest").select("digest", "n_tokens"),
+                                "token-counts"))
+    rare = rows.join(common, "digest", "left_anti").join(known(), "digest")
+    return rows.join(common, "digest").unionByName(rare).select("doc_id", "n_bytes", "n_tokens")

@@ -8,8 +8,13 @@ has precedence.
 
 from __future__ import annotations
 
+from html import unescape
+from urllib.parse import urljoin
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from scorewright.llm.components import connected_components
 from scorewright.workspace import stored
@@ -45,15 +50,32 @@ def usual_address(url: Column) -> Column:
         query != "", F.concat(F.lit("?"), query)).otherwise("")))
 
 
+@F.arrow_udf(StringType())
+def resolved(urls: pa.Array, targets: pa.Array) -> pa.Array:
+    """The full addresses of link targets as written in the markup of the pages at ``urls``;
+    null for one that can't be read."""
+    def join(url: str, target: str) -> str | None:
+        try:
+            return urljoin(url, unescape(target))
+        except ValueError:
+            return None
+    return pa.array(map(join, urls.to_pylist(), targets.to_pylist()), pa.string())
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """(url, target): the canonical links and redirects that the pages' own markup states."""
+    """(url, target): the canonical links and redirects that the pages' own markup states.
+
+    Targets may be relative to the page's url. Those that aren't web addresses are left out.
+    """
     head = F.coalesce("html", F.lit(""))
     canonical = [r"""(?is)<link\b[^>]*\brel=["']?canonical\b[^>]*\bhref=["']?([^"'\s>]+)""",
                  r"""(?is)<link\b[^>]*\bhref=["']?([^"'\s>]+)["']?[^>]*\brel=["']?canonical\b""",
                  r"""(?is)<meta\b[^>]*\bhttp-equiv=["']?refresh\b[^>]*\burl=["']?([^"'\s>]+)"""]
     targets = F.array(*[F.regexp_extract(head, c, 1) for c in canonical])
-    return (pages.select("url", F.explode(targets).alias("target"))
-            .where(F.col("target").contains("://") & F.col("url").isNotNull()))
+    found = pages.select("url", F.explode(targets).alias("target")).where(
+        (F.col("target") != "") & F.col("url").contains("://"))
+    return (found.select("url", resolved("url", "target").alias("target"))
+            .where(F.col("target").contains("://")))
 
 
 def matching_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
