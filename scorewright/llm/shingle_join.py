@@ -251,7 +251,10 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
                                        "n_shingles long, common double"), job)
 
     def verified(pairs: DataFrame) -> DataFrame:
-        one, other = (sets.select(F.col("key").alias(k), F.col("shingles").alias(f"set_{k}"))
+        # Stored pairs have a known size, so where they are few, Spark moves no set without one.
+        pairs = stored(pairs, job)
+        paired = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("key")), "key", "left_semi")
+        one, other = (paired.select(F.col("key").alias(k), F.col("shingles").alias(f"set_{k}"))
                       for k in ("a", "b"))
         return stored(pairs.join(one, "a").join(other, "b").select("a", "b", "set_a", "set_b")
                       .mapInArrow(keep_similar(percent), "a long, b long"), job)
