@@ -9,6 +9,7 @@ from scorewright import layout
 from scorewright.operators import contracts as ct
 from scorewright.operators import features as fe
 from scorewright.operators.drift import split_drift
+from scorewright.operators.predictive_power import predictive_power
 from scorewright.plans.accounts import split_accounts
 from scorewright.tables import read_table
 from scorewright.workspace import new_run_dir
@@ -88,6 +89,13 @@ def split_drift_report(spark: SparkSession, tables: str) -> DataFrame:
     return split_drift(rows, contract)
 
 
+def predictive_power_report(spark: SparkSession, tables: str) -> DataFrame:
+    """How well each raw feature alone separates defaults from other accounts in train rows."""
+    contract = contract_from_tables(spark, tables)
+    rows, _ = split_accounts(spark, tables, [*contract.features, "y"])
+    return predictive_power(rows.where(F.col("split") == "train"), contract)
+
+
 def feature_bin_edges(spark: SparkSession, tables: str, bins: int = 255) -> DataFrame:
     """Approximate quantile edges of the continuous features over train rows."""
     rows, _ = split_accounts(spark, tables, layout.CONTINUOUS)
