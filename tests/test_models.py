@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from scorewright.operators import contracts as ct
 from scorewright.operators import features as fe
 from scorewright.operators import training as tr
+from scorewright.operators import wide_logistic as wl
 
 
 def newton_logistic(X, y, w, C=1.0, iters=50):
@@ -53,6 +54,25 @@ def test_logistic_matches_newton(spark, small_train):
         assert coefs[i] == pytest.approx(beta[i + 1], abs=0.01)
 
 
+def test_many_categories_are_fitted_to_the_optimum(spark, monkeypatch):
+    """A frequent category spreads over tasks, and rare ones have a single row."""
+    monkeypatch.setattr(wl, "TASK_ROWS", 400)
+    rng = np.random.default_rng(4)
+    n = 4000
+    a, c = rng.normal(size=n), np.where(rng.random(n) < 0.4, 700, rng.integers(0, 1500, n))
+    y = (rng.random(n) < 1 / (1 + np.exp(-(a + (c % 3 == 0) - 1)))).astype(int)
+    rows = [(float(a[i]), float(c[i]), float(i % 4), float(i % 3), int(y[i])) for i in range(n)]
+    train = spark.createDataFrame(rows, "a double, c double, d double, e double, label int")
+    enc = fe.fit_encoder(train, ct.FeatureContract("t", ("a",), ("d", "c"), ("e",)))
+    assert wl.widest_column(enc).source == "c"
+    model = tr.fit_logistic(train, enc)
+    vectors = enc.vectors(train).select("features", "label").collect()
+    X, y = np.array([r.features.toArray() for r in vectors]), np.array([float(r.label) for r in vectors])
+    beta = newton_logistic(X, y, np.where(y == 1, n / (2 * y.sum()), n / (2 * (n - y.sum()))), iters=12)
+    assert model.stages[-1].intercept == pytest.approx(beta[0], abs=1e-4)
+    assert np.allclose(model.stages[-1].coefficients.toArray(), beta[1:], atol=1e-4)
+
+
 def test_scores_follow_from_the_coefficients(spark, small_train):
     contract = ct.FeatureContract("t", ("a", "b"), ("c",), ())
     enc = fe.fit_encoder(small_train, contract)
