@@ -46,6 +46,8 @@ SPARE = 4
 FREQUENT = 64
 #: Words of 64 slots in a sketch.
 SKETCH = 16
+#: Words of 64 slots in a filter of rows, at most. With more rows, more pass it by accident.
+FILTER_WORDS = 1 << 20
 #: Keeps the hashes of sets apart from those of shingles.
 SEED = 0x5851F42D4C957F2D
 #: Parts into which the names of a group are copied, so that its documents spread over tasks.
@@ -210,6 +212,23 @@ def _near(percent: int) -> Column:
     return apart * (100 + percent) <= (F.col("n_shingles_a") + F.col("n_shingles_b")) * (100 - percent)
 
 
+def probably_in(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """The texts whose ``row`` is in ``rows``, and a few others.
+
+    Every row marks one of some slots, eight for each row. The marks are small enough to send to all
+    tasks, so most texts that aren't asked for are left out before a join moves them.
+    """
+    words = min(FILTER_WORDS, rows.count() // 8 + 1)
+
+    def slots(table: DataFrame) -> DataFrame:
+        slot = F.pmod(F.xxhash64("row"), F.lit(64 * words))
+        return table.withColumn("word", F.shiftright(slot, 6)).withColumn("bit", (slot % 64).cast("int"))
+
+    marks = slots(rows).groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("marks"))
+    return (slots(texts).join(F.broadcast(marks), "word").where(F.getbit("marks", "bit") == 1)
+            .select(*texts.columns))
+
+
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by steps of a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -239,8 +258,9 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
                 .groupBy("key", "n_shingles").count().where(F.col("count") >= least).select("key"))
     chosen = stored(known.join(suspects, "key", "left_semi").groupBy("key")
                     .agg(F.min("row").alias("row")).select("row"), job)
-    sets = stored(texts.select("row", "text").join(chosen, "row", "left_semi").dropDuplicates(["row"])
-                  .select("text").mapInArrow(whole_sets(size), "key long, n_shingles long, "
+    # Not a semi join, which Spark would move ahead of the filter.
+    sets = stored(probably_in(texts.select("row", "text"), chosen)
+                  .join(chosen, "row").dropDuplicates(["row"]).select("text").mapInArrow(whole_sets(size), "key long, n_shingles long, "
                                              "shingles array<long>, sketch array<long>"), job)
     shared = (sets.select("key", "n_shingles", F.explode("shingles").alias("shingle"))
               .select("key", "n_shingles", "shingle", rows).where("rows > 1")

@@ -60,3 +60,25 @@ def test_odd_tables(spark):
                                  "doc_id long, text string")
     assert sorted(map(tuple, similar_groups(docs).collect()), key=str) == [
         (4, 46, 4), (4, 46, 4), (None, 1, None), (None, 46, 4)]
+
+
+def test_texts_without_a_partner_stay_where_they_are(spark):
+    """Long texts, of which only two are alike: far less is shuffled than they take."""
+    def shuffled():
+        executors = spark.sparkContext._jsc.sc().statusStore().executorList(False)
+        return sum(executors.apply(i).totalShuffleWrite() for i in range(executors.size()))
+
+    rng = random.Random(3)
+    texts = [" ".join(f"{rng.getrandbits(240):060x}" for _ in range(600)) for _ in range(150)]
+    texts.append(texts[0] + " more")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4).persist()
+    docs.count()
+    before, usual = shuffled(), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were many more texts
+    try:
+        groups = {r.doc_id: r.component_id for r in similar_groups(docs).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+        docs.unpersist()
+    assert groups == {i: i % 150 for i in range(151)}
+    assert shuffled() - before < sum(map(len, texts)) / 4
