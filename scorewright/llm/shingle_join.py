@@ -44,6 +44,8 @@ LOWER[ord("A"):ord("Z") + 1] += 32
 SPARE = 4
 #: A shingle in more windows than this is frequent.
 FREQUENT = 64
+#: Sets whose entries a task holds at once.
+SETS_AT_ONCE = 500
 #: Words of 64 slots in a sketch.
 SKETCH = 16
 #: Words of 64 slots in a filter of rows, at most. With more rows, more pass it by accident.
@@ -124,7 +126,7 @@ def summarise(size: int, percent: int):
 def list_entries(percent: int):
     """(entry, key, n_shingles, common) from sets with the shingles that they share with others."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, SETS_AT_ONCE) for b in batches for i in range(0, len(b), SETS_AT_ONCE)):
             entries, owners = [], []
             sizes = batch.column("n_shingles").to_pylist()
             for i, (n, shared) in enumerate(zip(sizes, batch.column("shared"))):
